@@ -16,6 +16,7 @@ from pollwise.functions import time as TM
 from pollwise.operators import ledger as L
 from pollwise.operators import ledger_reports as R
 from pollwise.operators import library as LIB
+from pollwise.plans import query
 from pollwise.session import run_folder
 from pollwise.sources import sinks
 from pollwise.sources.tables import read_table
@@ -29,28 +30,32 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "play_ledger")
 
 
+@query
 def flatten_library(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per game of every valid owned-games response."""
     return LIB.flatten_library(_payloads(spark, tables_dir))
 
 
+@query
 def library_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owned-games responses that cannot serve as a snapshot, with the reason."""
     return LIB.payload_rejects(_payloads(spark, tables_dir))
 
 
+@query
 def flatten_recent_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recently-played responses, one row per listed game."""
     return LIB.flatten_recent_games(_payloads(spark, tables_dir))
 
 
+@query
 def library_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's games from its newest valid owned-games response."""
     return LIB.library_snapshot(_payloads(spark, tables_dir))
 
 
-def library_refresh_run(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, previous_snapshot: str | None = None
+@query
+def library_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, previous_snapshot: str | None = None
 ) -> DataFrame:
     """Job: replace each refreshed account's stored library.
 
@@ -70,11 +75,13 @@ def library_refresh_run(
     return sinks.read_back(spark, f"{out}/snapshot", LIB.SNAPSHOT_COLUMNS)
 
 
+@query
 def ledger_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and game id: recorded minutes, latest last-played time, rows."""
     return L.ledger_totals(_ledger(spark, tables_dir))
 
 
+@query
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current snapshot game labelled new, changed or unchanged."""
     snapshot = LIB.library_snapshot(_payloads(spark, tables_dir))
@@ -85,8 +92,8 @@ def run_id_of(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%SZ")
 
 
-def ledger_run(
-    spark: SparkSession,
+@query
+def ledger_run(spark: SparkSession,
     tables_dir: str,
     as_of: dt.datetime | str | None = None,
     out_dir: str | None = None,
@@ -125,6 +132,7 @@ def ledger_run(
     return spark.read.parquet(appended_path).filter(F.col("run_id") == rid).select(*L.LEDGER_ROW_COLUMNS)
 
 
+@query
 def ledger_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows one run per landed snapshot would have appended, in one pass."""
     payloads = _payloads(spark, tables_dir)
@@ -135,23 +143,28 @@ def ledger_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.backfill(deduped, totals)
 
 
+@query
 def ledger_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored ledger rows breaking the table contract, with the rule."""
     return L.contract_violations(_ledger(spark, tables_dir))
 
 
+@query
 def daily_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.daily_playtime(_ledger(spark, tables_dir))
 
 
+@query
 def game_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.game_popularity(_ledger(spark, tables_dir))
 
 
+@query
 def platform_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.platform_share(_ledger(spark, tables_dir))
 
 
+@query
 def weekly_active_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.weekly_active_games(_ledger(spark, tables_dir))
 
@@ -161,12 +174,14 @@ def _distinct_games(payloads: DataFrame) -> DataFrame:
     return LIB.explode_games(snaps).withColumnRenamed("snapshot_at", "fetched_at")
 
 
+@query
 def library_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Games added or removed between consecutive valid responses per account."""
     payloads = _payloads(spark, tables_dir)
     return R.library_diff(_distinct_games(payloads), LIB.snapshot_times(payloads))
 
 
+@query
 def game_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game ids seen under several names in the ledger or landed responses."""
     ledger = _ledger(spark, tables_dir).select("appid", F.col("game_name").alias("name"), F.col("create_time").alias("time"))
@@ -176,6 +191,7 @@ def game_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.game_renames(ledger.unionByName(landed))
 
 
+@query
 def counter_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative counters that went backwards between consecutive responses."""
     games = _distinct_games(_payloads(spark, tables_dir))
@@ -183,15 +199,18 @@ def counter_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.counter_regressions(deduped)
 
 
+@query
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current library counters against the recorded ledger sums."""
     snapshot = LIB.library_snapshot(_payloads(spark, tables_dir))
     return R.ledger_reconciliation(snapshot, L.ledger_totals(_ledger(spark, tables_dir)))
 
 
+@query
 def approx_playtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_playtime_quantiles(_ledger(spark, tables_dir))
 
 
+@query
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_distinct_players(_ledger(spark, tables_dir))
