@@ -105,10 +105,12 @@ def assign_ids(rows: DataFrame, base: DataFrame, order: list[str], start_col: st
         .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: the prefix sum runs over at most shuffle.partitions rows.
     offsets = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).crossJoin(base)
+        F.lit(1).alias("_one"),
+    ).join(base.withColumn("_one", F.lit(1)), "_one").drop("_one")
     w = Window.partitionBy("_part").orderBy(*order)
     numbered = ranged.withColumn("_rn", F.row_number().over(w))
     return (
