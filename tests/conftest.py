@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +12,9 @@ from pollwise.session import configure
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers inherit the environment of the JVM started below.
+    root = str(Path(__file__).resolve().parent.parent)
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
     # Tests set their own shared folder since no cluster names one.
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
