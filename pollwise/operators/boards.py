@@ -107,11 +107,15 @@ def replace_slices(stored: DataFrame, card_rows: DataFrame) -> tuple[DataFrame,
 
 
 def card_stats(card_rows: DataFrame) -> DataFrame:
-    """Per lower-cased name, one aggregate over its cards (partial before the shuffle)."""
-    order = F.struct(*CARD_ORDER)
+    """Per lower-cased name, one aggregate over its cards (partial before the shuffle).
+
+    First and latest cards are kept as min / max of structs led by the card
+    order, so stats of different card sets merge with the same aggregate
+    (see ``merge_card_stats``).
+    """
     return card_rows.groupBy(F.lower("repository_name").alias("_key")).agg(
-        F.min_by(F.struct("repository_name", "repo_language"), order).alias("_first"),
-        F.max_by(F.struct("star_num", "fork_num"), order).alias("_latest"),
+        F.min(F.struct(*CARD_ORDER, "repository_name", "repo_language")).alias("_first"),
+        F.max(F.struct(*CARD_ORDER, "star_num", "fork_num")).alias("_latest"),
         F.min("sort_index").alias("_best"),
         F.min("date").alias("_min_date"),
         F.max("date").alias("_max_date"),
@@ -119,6 +123,19 @@ def card_stats(card_rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_card_stats(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Stats of the union of two card sets."""
+    both = a.unionByName(b)
+    return both.groupBy("_key").agg(
+        F.min("_first").alias("_first"),
+        F.max("_latest").alias("_latest"),
+        F.min("_best").alias("_best"),
+        F.min("_min_date").alias("_min_date"),
+        F.max("_max_date").alias("_max_date"),
+        F.array_distinct(F.flatten(F.collect_list("_dates"))).alias("_dates"),
+    )
+
+
 def merge_stats(repos: DataFrame, stats: DataFrame) -> DataFrame:
     """Upsert trending statistics into the repository table.
 

@@ -75,11 +75,11 @@ def flatten_instances(pages: DataFrame) -> DataFrame:
     return explode_instances(parse_pages(pages))
 
 
-def poll_checks(parsed_pages: DataFrame) -> DataFrame:
-    """One row per poll: its time and the first failing check (NULL when usable).
+def page_flags(parsed_pages: DataFrame) -> DataFrame:
+    """Page-level checks without the instance list: adds ``_time_bad``.
 
-    ``bad_time`` is reported separately as ``time_bad`` so callers can accept
-    polls whose only fault is a stop time.
+    ``_time_bad`` is true when a usable page lists an instance whose valid
+    stop time is missing, malformed or lacks an offset.
     """
     bad_time_on_page = F.coalesce(
         F.exists(
@@ -89,7 +89,19 @@ def poll_checks(parsed_pages: DataFrame) -> DataFrame:
         ),
         F.lit(False),
     )
-    pages = parsed_pages.withColumn("_time_bad", bad_time_on_page)
+    return parsed_pages.withColumn("_time_bad", bad_time_on_page).drop("items")
+
+
+def poll_checks(parsed_pages: DataFrame) -> DataFrame:
+    return poll_checks_from_flags(page_flags(parsed_pages))
+
+
+def poll_checks_from_flags(pages: DataFrame) -> DataFrame:
+    """One row per poll: its time and the first failing check (NULL when usable).
+
+    ``bad_time`` is reported separately as ``time_bad`` so callers can accept
+    polls whose only fault is a stop time.
+    """
     agg = pages.groupBy(*POLL).agg(
         F.min("fetched_at").alias("poll_time"),
         F.bool_or(~F.col("status_ok")).alias("_bad_status"),

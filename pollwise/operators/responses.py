@@ -23,13 +23,13 @@ SOURCES = {
 }
 
 
-def classify(source: str, rows: DataFrame) -> DataFrame:
-    """Label one source's responses; returns (source, id, label, message, at)."""
+def classify(source: str, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Label one source's responses; returns (source, id, label, message, at, *keep)."""
     id_col, at_col = SOURCES[source]
     v = P.parse("body")
     base = rows.select(
         F.col(id_col).alias("id"), F.col(at_col).alias("at"), "http_status",
-        *([F.col("kind")] if source == "library_payloads" else []),
+        *[c for c in dict.fromkeys((("kind",) if source == "library_payloads" else ()) + tuple(keep))],
         v.alias("_v"), F.col("body").rlike(r"^\s*\{").alias("_brace"),
     )
     obj = F.col("_v").isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))
@@ -57,7 +57,7 @@ def classify(source: str, rows: DataFrame) -> DataFrame:
         msg = F.when(P.has_key(F.col("_v"), "$.msg"), P.get(F.col("_v"), "$.msg", "string")).otherwise(UNKNOWN_ERROR)
         message = F.when(~transport_error & ~code_ok, msg)
     return base.select(
-        F.lit(source).alias("source"), "id", label.alias("label"), message.alias("message"), "at"
+        F.lit(source).alias("source"), "id", label.alias("label"), message.alias("message"), "at", *keep
     )
 
 

@@ -1,32 +1,12 @@
 from __future__ import annotations
 
-import os
-import tempfile
-from pathlib import Path
-
 import pytest
-from pyspark.sql import SparkSession
 
-from pollwise.session import configure
+from tests.support import make_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # Python workers inherit the environment of the JVM started below.
-    root = str(Path(__file__).resolve().parent.parent)
-    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
-    # Tests set their own shared folder since no cluster names one.
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("pollwise-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    configure(session)
+    session = make_session()
     yield session
     session.stop()

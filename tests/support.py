@@ -74,3 +74,29 @@ def assert_same_rows(df, con, sql: str) -> None:
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference:\n spark {g}\n duck  {w}"
+
+
+def make_session():
+    """A local session for tests, with its own shared folder (none is configured)."""
+    import tempfile
+
+    from pyspark.sql import SparkSession
+
+    from pollwise.session import configure
+
+    # Python workers inherit the environment of the JVM started below.
+    root = str(Path(__file__).resolve().parent.parent)
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = (
+        SparkSession.builder.master("local[*]")
+        .appName("pollwise-tests")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .config("spark.driver.memory", "8g")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    configure(session)
+    return session
