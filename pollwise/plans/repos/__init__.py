@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollwise.functions import time as TM
+from pollwise.operators import enrichment as EN
 from pollwise.operators import repositories as RP
 from pollwise.plans import query
 from pollwise.session import run_folder
@@ -153,3 +156,66 @@ def deleted_but_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
 @query
 def stored_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.stored_table_checks(_repos(spark, tables_dir), read_table(spark, tables_dir, "daily_ranks"))
+
+
+def replay_landed(batch: pd.DataFrame) -> pd.DataFrame:
+    """A resolver that answers from the newest landed response of each kind.
+
+    Lets the enrichment path run as a dry run or a backfill over what has
+    already landed; a request with nothing landed fails on its own row.
+    """
+    is_repo = batch["kind"] == "repo"
+    status = batch["landed_repo_status"].where(is_repo, batch["landed_readme_status"])
+    body = batch["landed_repo_body"].where(is_repo, batch["landed_readme_body"])
+    if status.isna().any():
+        raise LookupError("no landed response for " + ", ".join(batch.loc[status.isna(), "name"].astype(str)))
+    return pd.DataFrame({"http_status": status.astype("int32"), "body": body})
+
+
+def _newest_landed(payloads: DataFrame, kind: str) -> DataFrame:
+    rows = payloads.filter(F.col("kind") == kind)
+    newest = rows.groupBy(F.lower("repo_name").alias("_key")).agg(
+        F.max_by(F.struct("http_status", "body"), F.struct("fetched_at", "payload_id")).alias("_r")
+    )
+    return newest.select(
+        "_key", F.col("_r.http_status").alias(f"landed_{kind}_status"), F.col("_r.body").alias(f"landed_{kind}_body")
+    )
+
+
+@query
+def enrich_repositories(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime | None = None,
+    resolver: EN.Resolver | None = None,
+    api_base: str = DEFAULT_API_BASE,
+) -> DataFrame:
+    """Resolve metadata, then README, for every repository due for refresh.
+
+    ``resolver`` is called on Arrow batches of requests; by default the
+    newest landed responses are replayed.  Failures are isolated per row in
+    the ``error`` column.
+    """
+    requests = RP.detail_requests(RP.refresh_candidates(_repos(spark, tables_dir), TM.as_timestamp(as_of)), api_base)
+    if resolver is None:
+        payloads = read_table(spark, tables_dir, "repo_payloads")
+        keyed = requests.withColumn("_key", F.lower("name"))
+        for kind in ("repo", "readme"):
+            keyed = keyed.join(_newest_landed(payloads, kind), "_key", "left")
+        requests = keyed.drop("_key")
+        resolver = replay_landed
+    return EN.enrich_rows(requests, resolver)
+
+
+@query
+def summarize_repositories(
+    spark: SparkSession, tables_dir: str, model: EN.Model | None = None, system_message: str = RP.SYSTEM_MESSAGE
+) -> DataFrame:
+    """Generate a summary for every repository still needing one.
+
+    ``model`` receives Arrow batches of (system_message, user_message) and
+    returns one text per row; the default is the model-free extractive
+    summary.  Failed rows keep their error and stay due for the next run.
+    """
+    needing = RP.needs_summary(RP.detail_updates(_details(spark, tables_dir)), _repos(spark, tables_dir))
+    return EN.summarize_rows(RP.summary_requests(needing, system_message), model or EN.extractive_summary)
