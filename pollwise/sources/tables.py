@@ -73,12 +73,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Tables whose rows carry whole response bodies, parsed row by row.
+PAYLOAD_TABLES = frozenset(
+    {"board_pages", "repo_payloads", "summary_replies", "library_payloads", "instance_payloads", "power_replies"}
+)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table of ``tables_dir`` with its declared schema.
 
     Projection and filters applied by callers reach the parquet scan.
+    Payload tables are spread over the cluster's cores when their files
+    yield fewer scan splits than that (small or single-row-group files), so
+    body parsing is not confined to a few tasks; large inputs already split
+    into more partitions than cores and are left as scanned.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if name in PAYLOAD_TABLES:
+        df = spread(df, SCHEMAS[name].names[0])
+    return df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread a frame over the default parallelism when it has fewer partitions.
+
+    Hashing the id (rather than round-robin) keeps a retried task's output
+    identical without sorting the rows first.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
