@@ -189,3 +189,29 @@ def lifetime_stats(ranks: DataFrame) -> DataFrame:
         F.max_by("_last_star", "_last_order").alias("repo_star"),
     )
     return agg.drop("_key")
+
+
+#: Address of the ranked page.
+BOARD_BASE_URL = "https://github.com/trending"
+
+
+def board_url(spoken_language, language, base: str = BOARD_BASE_URL):
+    """Address of one board: ``'any'`` omits the language path segment or the spoken-language parameter."""
+    path = F.when(language == "any", F.lit(base)).otherwise(F.concat(F.lit(base + "/"), language))
+    return F.when(spoken_language == "any", path).otherwise(F.concat(path, F.lit("?spoken_language_code="), spoken_language))
+
+
+def board_grid(spark, spoken_languages: list[str], languages: list[str]) -> DataFrame:
+    """Every spoken language with every language, numbered in input order (``board_seq`` from 1).
+
+    Built from the two parameter lists inside one row, so its size is the
+    product of the lists' lengths and needs no join.
+    """
+    one = spark.range(1).select(
+        F.posexplode(F.array(*[F.lit(s) for s in spoken_languages])).alias("_i", "spoken_language")
+    )
+    grid = one.select("_i", "spoken_language", F.posexplode(F.array(*[F.lit(x) for x in languages])).alias("_j", "language"))
+    return grid.select(
+        (F.col("_i") * len(languages) + F.col("_j") + 1).cast("int").alias("board_seq"), "spoken_language", "language",
+        board_url(F.col("spoken_language"), F.col("language")).alias("url"),
+    )
