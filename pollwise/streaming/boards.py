@@ -19,7 +19,7 @@ from pollwise.operators.repositories import REPOSITORY_COLUMNS
 from pollwise.session import configure
 from pollwise.sources import sinks
 from pollwise.sources.tables import SCHEMAS, read_path
-from pollwise.streaming.state import VersionedTable, batch_partition
+from pollwise.streaming.state import BucketedState, VersionedTable, batch_partition
 
 RANK_COLUMNS = tuple(SCHEMAS["daily_ranks"].names)
 _STATS_SCHEMA = (
@@ -37,12 +37,18 @@ class TrendingStream:
         self.out = out_dir.rstrip("/")
         self.stored_ranks = stored_ranks
         self.stored_repos = stored_repos
-        self.stats = VersionedTable(spark, f"{self.out}/state/card_stats", lambda: spark.createDataFrame([], _STATS_SCHEMA))
+        self.stats = BucketedState(
+            spark, f"{self.out}/state/card_stats", "_key", _STATS_SCHEMA, lambda: spark.createDataFrame([], _STATS_SCHEMA)
+        )
         self.slices = VersionedTable(
             spark, f"{self.out}/state/slices",
             lambda: spark.createDataFrame([], "spoken_language string, language string, date date, fetched_at timestamp, page_id bigint"),
         )
-        self.repos = VersionedTable(spark, f"{self.out}/state/repositories", lambda: stored_repos)
+        repo_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored_repos.schema.fields) + ", _key string"
+        self.repos = BucketedState(
+            spark, f"{self.out}/state/repositories", "_key", repo_schema,
+            lambda: stored_repos.withColumn("_key", F.lower("name")),
+        )
 
     @property
     def rank_store(self) -> str:
@@ -55,10 +61,14 @@ class TrendingStream:
             batch_partition(B.page_rejects(parsed), f"{self.out}/rejects", batch_id)
             card_rows = B.cards(parsed)
             self._replace_newer_slices(card_rows, batch_id)
-            stats = B.merge_card_stats(self.stats.read_before(batch_id), B.card_stats(card_rows))
-            self.stats.write(stats, batch_id)
-            merged = B.merge_stats(self.stored_repos, self.stats.read_before(batch_id + 1))
-            self.repos.write(merged, batch_id)
+            batch_stats = B.card_stats(card_rows).persist()
+            buckets = self.stats.touched(batch_stats.select("_key"))
+            stats = B.merge_card_stats(self.stats.read(batch_id, buckets), batch_stats)
+            self.stats.write(stats, batch_id, buckets)
+            stored = self.stored_repos.filter(self.stats.bucket_of(F.lower("name")).isin(buckets))
+            merged = B.merge_stats(stored, self.stats.read(batch_id + 1, buckets))
+            self.repos.write(merged.withColumn("_key", F.lower("name")), batch_id, buckets)
+            batch_stats.unpersist()
         finally:
             parsed.unpersist()
 
@@ -93,7 +103,7 @@ def start_trending_stream(
 
 def current_repositories(spark: SparkSession, stored_repos: DataFrame, out_dir: str) -> DataFrame:
     stream = TrendingStream(spark, stored_repos.limit(0), stored_repos, out_dir)
-    return stream.repos.latest().select(*REPOSITORY_COLUMNS)
+    return stream.repos.read(1 << 62).select(*REPOSITORY_COLUMNS)
 
 
 def current_ranks(spark: SparkSession, out_dir: str) -> DataFrame:

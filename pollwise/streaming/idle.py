@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pollwise.functions import time as TM
 from pollwise.operators import instances as I
 from pollwise.session import configure
-from pollwise.streaming.state import VersionedTable, batch_partition
+from pollwise.streaming.state import BucketedState
 
 ACTION_SCHEMA = "account_id bigint, step int, action string, instance_uuid string, mode string, shutdown_at string"
 REJECT_SCHEMA = "account_id bigint, poll_id bigint, reason string, message string"
@@ -32,31 +32,46 @@ class IdleStream:
         self.as_of = TM.as_timestamp(as_of)
         self.idle_days = idle_days
         self.delay_minutes = delay_minutes
-        self.plan = VersionedTable(spark, f"{self.out}/state/actions", lambda: spark.createDataFrame([], ACTION_SCHEMA))
-        self.rejects = VersionedTable(spark, f"{self.out}/state/rejects", lambda: spark.createDataFrame([], REJECT_SCHEMA))
+        self.plan = BucketedState(
+            spark, f"{self.out}/state/actions", "account_id", ACTION_SCHEMA, lambda: spark.createDataFrame([], ACTION_SCHEMA)
+        )
+        self.rejects = BucketedState(
+            spark, f"{self.out}/state/rejects", "account_id", REJECT_SCHEMA, lambda: spark.createDataFrame([], REJECT_SCHEMA)
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
         parsed = I.parse_pages(batch).persist()
         try:
-            batch_partition(I.page_flags(parsed), f"{self.out}/pages", batch_id)
-            batch_partition(I.explode_instances(parsed), f"{self.out}/instances", batch_id)
+            buckets = self.plan.touched(parsed.select("account_id"))
+            self._append(I.page_flags(parsed), "pages", batch_id)
+            self._append(I.explode_instances(parsed), "instances", batch_id)
             touched = parsed.select("account_id").distinct()
-            pages = self.spark.read.parquet(f"{self.out}/pages").filter(F.col("batch_id") <= batch_id)
-            insts = self.spark.read.parquet(f"{self.out}/instances").filter(F.col("batch_id") <= batch_id)
-            pages = pages.join(touched, "account_id", "left_semi").drop("batch_id")
-            insts = insts.join(touched, "account_id", "left_semi").drop("batch_id")
+            # Partition pruning: only the touched buckets of the history are read.
+            pages = self._history("pages", batch_id, buckets).join(touched, "account_id", "left_semi")
+            insts = self._history("instances", batch_id, buckets).join(touched, "account_id", "left_semi")
             latest = I.latest_polls(I.poll_checks_from_flags(pages), self.as_of)
             accepted = I.accepted_instances(insts, latest)
             targets = I.earliest_idle(accepted, latest, self.as_of, self.idle_days)
             actions = I.plan_actions(targets, self.as_of, self.delay_minutes)
-            old_plan = self.plan.read_before(batch_id).join(touched, "account_id", "left_anti")
-            self.plan.write(old_plan.unionByName(actions), batch_id)
-            old_rejects = self.rejects.read_before(batch_id).join(touched, "account_id", "left_anti")
-            self.rejects.write(old_rejects.unionByName(I.account_rejects(latest)), batch_id)
+            old_plan = self.plan.read(batch_id, buckets).join(touched, "account_id", "left_anti")
+            self.plan.write(old_plan.unionByName(actions), batch_id, buckets)
+            old_rejects = self.rejects.read(batch_id, buckets).join(touched, "account_id", "left_anti")
+            self.rejects.write(old_rejects.unionByName(I.account_rejects(latest)), batch_id, buckets)
         finally:
             parsed.unpersist()
 
+    def _append(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Add a batch's parsed rows to the history, partitioned by account bucket and batch."""
+        (
+            rows.withColumn("_bucket", self.plan.bucket()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite").partitionBy("_bucket", "batch_id").parquet(f"{self.out}/{name}")
+        )
+
+    def _history(self, name: str, batch_id: int, buckets: list[int]) -> DataFrame:
+        rows = self.spark.read.parquet(f"{self.out}/{name}")
+        return rows.filter(F.col("_bucket").isin(buckets) & (F.col("batch_id") <= batch_id)).drop("_bucket", "batch_id")
+
 
 def start_idle_stream(
     source: DataFrame, out_dir: str, checkpoint: str, as_of: dt.datetime | None = None, available_now: bool = True
@@ -69,9 +84,9 @@ def start_idle_stream(
 
 
 def current_plan(spark: SparkSession, out_dir: str) -> DataFrame:
-    return IdleStream(spark, out_dir).plan.latest()
+    return IdleStream(spark, out_dir).plan.read(1 << 62)
 
 
 def current_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return IdleStream(spark, out_dir).rejects.latest()
+    return IdleStream(spark, out_dir).rejects.read(1 << 62)
 

@@ -16,14 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pollwise.operators import ledger as L
 from pollwise.operators import library as LIB
 from pollwise.session import configure
-from pollwise.streaming.state import VersionedTable, batch_partition
+from pollwise.streaming.state import BucketedState, batch_partition
 
 LEDGER_STREAM_COLUMNS = ("account_id", "appid", "snapshot_at", "game_name", *L.DELTAS, "rtime_last_played")
 _TOTAL_COLS = ["account_id", "appid", *L.DELTAS, "max_rtime_last_played", "rows"]
 
 
-def _empty_accounts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "account_id bigint, last_fetched_at timestamp")
+ACCOUNTS_SCHEMA = "account_id bigint, last_fetched_at timestamp"
+TOTALS_SCHEMA = (
+    "account_id bigint, appid string, playtime bigint, playtime_windows bigint, playtime_mac bigint, "
+    "playtime_linux bigint, max_rtime_last_played bigint, rows bigint"
+)
+SNAPSHOT_SCHEMA = (
+    "account_id bigint, appid string, snapshot_at timestamp, game_name string, img_icon_url string, "
+    + ", ".join(f"{c} bigint" for c in (*LIB.COUNTERS, "rtime_last_played"))
+)
+CHOSEN_SCHEMA = "account_id bigint, fetched_at timestamp, payload_id bigint"
 
 
 def screen_late(valid: DataFrame, applied: DataFrame) -> DataFrame:
@@ -47,19 +55,30 @@ def screen_late(valid: DataFrame, applied: DataFrame) -> DataFrame:
 
 
 class LedgerStream:
-    """foreachBatch logic of the ledger stream, with its state tables."""
+    """foreachBatch logic of the ledger stream, with its state tables.
+
+    Ledger totals and each account's last applied fetch time are bucketed by
+    account, so a micro-batch reads and rewrites only the buckets of the
+    accounts it carries.
+    """
 
     def __init__(self, spark: SparkSession, ledger: DataFrame, out_dir: str):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        self.totals = VersionedTable(spark, f"{self.out}/state/totals", lambda: L.ledger_totals(ledger))
-        self.accounts = VersionedTable(spark, f"{self.out}/state/accounts", lambda: _empty_accounts(spark))
+        self.totals = BucketedState(
+            spark, f"{self.out}/state/totals", "account_id", TOTALS_SCHEMA, lambda: L.ledger_totals(ledger)
+        )
+        self.accounts = BucketedState(
+            spark, f"{self.out}/state/accounts", "account_id", ACCOUNTS_SCHEMA,
+            lambda: spark.createDataFrame([], ACCOUNTS_SCHEMA),
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
         judged = LIB.judge_owned_games(batch).persist()
         try:
-            applied = self.accounts.read_before(batch_id)
+            buckets = self.totals.touched(judged.select("account_id"))
+            applied = self.accounts.read(batch_id, buckets)
             screened = screen_late(judged.filter(F.col("reason").isNull()), applied).persist()
             rejects = judged.filter(F.col("reason").isNotNull()).select("payload_id", "account_id", "reason").unionByName(
                 screened.filter(F.col("verdict").isNotNull()).select(
@@ -71,16 +90,16 @@ class LedgerStream:
             games = LIB.dedupe_games(
                 LIB.explode_games(accepted).drop("payload_id"), ["account_id", "snapshot_at", "appid"]
             )
-            totals = self.totals.read_before(batch_id)
+            totals = self.totals.read(batch_id, buckets)
             rows = L.backfill(games, totals).select(*LEDGER_STREAM_COLUMNS)
             batch_partition(rows, f"{self.out}/ledger", batch_id)
             written = self.spark.read.parquet(f"{self.out}/ledger").filter(F.col("batch_id") == batch_id)
-            self.totals.write(_merge_totals(totals, written), batch_id)
+            self.totals.write(_merge_totals(totals, written), batch_id, buckets)
             newest = accepted.groupBy("account_id").agg(F.max("fetched_at").alias("_new"))
             merged = applied.join(newest, "account_id", "full_outer").select(
                 "account_id", F.greatest("last_fetched_at", "_new").alias("last_fetched_at")
             )
-            self.accounts.write(merged, batch_id)
+            self.accounts.write(merged, batch_id, buckets)
             screened.unpersist()
         finally:
             judged.unpersist()
@@ -120,23 +139,23 @@ def ledger_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 class SnapshotStream:
-    """foreachBatch logic keeping each account's newest library snapshot."""
+    """foreachBatch logic keeping each account's newest library snapshot (state bucketed by account)."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        empty_snapshot = "account_id bigint, appid string, snapshot_at timestamp, game_name string, img_icon_url string, " + ", ".join(
-            f"{c} bigint" for c in (*LIB.COUNTERS, "rtime_last_played")
+        self.snapshot = BucketedState(
+            spark, f"{self.out}/state/snapshot", "account_id", SNAPSHOT_SCHEMA,
+            lambda: spark.createDataFrame([], SNAPSHOT_SCHEMA),
         )
-        self.snapshot = VersionedTable(spark, f"{self.out}/state/snapshot", lambda: spark.createDataFrame([], empty_snapshot))
-        self.chosen = VersionedTable(
-            spark, f"{self.out}/state/chosen",
-            lambda: spark.createDataFrame([], "account_id bigint, fetched_at timestamp, payload_id bigint"),
+        self.chosen = BucketedState(
+            spark, f"{self.out}/state/chosen", "account_id", CHOSEN_SCHEMA, lambda: spark.createDataFrame([], CHOSEN_SCHEMA)
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
-        chosen = self.chosen.read_before(batch_id)
+        buckets = self.chosen.touched(batch.select("account_id"))
+        chosen = self.chosen.read(batch_id, buckets)
         valid = LIB.valid_owned_games(batch)
         best = valid.groupBy("account_id").agg(
             F.max_by(F.struct("payload_id", "fetched_at", "games"), F.struct("fetched_at", "payload_id")).alias("_p")
@@ -150,10 +169,10 @@ class SnapshotStream:
                 "account_id", F.col("_p.fetched_at").alias("snapshot_at"), F.posexplode("_p.games").alias("pos", "_g")
             ).select("account_id", "snapshot_at", "pos", *LIB.game_fields(F.col("_g")))
             fresh = LIB.dedupe_games(exploded, ["account_id", "appid"]).select(*LIB.SNAPSHOT_COLUMNS)
-            old = self.snapshot.read_before(batch_id)
-            self.snapshot.write(LIB.replace_snapshot(old, fresh, newer.select("account_id")), batch_id)
+            old = self.snapshot.read(batch_id, buckets)
+            self.snapshot.write(LIB.replace_snapshot(old, fresh, newer.select("account_id")), batch_id, buckets)
             picks = newer.select("account_id", F.col("_p.fetched_at").alias("fetched_at"), F.col("_p.payload_id").alias("payload_id"))
-            self.chosen.write(chosen.join(picks, "account_id", "left_anti").unionByName(picks), batch_id)
+            self.chosen.write(chosen.join(picks, "account_id", "left_anti").unionByName(picks), batch_id, buckets)
         finally:
             newer.unpersist()
 
@@ -166,4 +185,4 @@ def start_snapshot_stream(source: DataFrame, out_dir: str, checkpoint: str, avai
 
 
 def current_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    return SnapshotStream(spark, out_dir).snapshot.latest().select(*LIB.SNAPSHOT_COLUMNS)
+    return SnapshotStream(spark, out_dir).snapshot.read(1 << 62).select(*LIB.SNAPSHOT_COLUMNS)

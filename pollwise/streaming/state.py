@@ -53,3 +53,78 @@ class VersionedTable:
 def batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's output rows as partition ``batch_id`` (replay overwrites)."""
     sinks.replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+
+
+class BucketedState:
+    """Keyed state split into hash buckets; a micro-batch rewrites only the buckets it touches.
+
+    Bucket ``b`` after micro-batch ``N`` lives in ``{root}/v={N}/_bucket={b}``
+    and a manifest (partitioned by version) records, per version, the
+    buckets written and their row counts.  Reading picks each bucket's newest
+    version below the batch id, so a replayed batch reads the same input and
+    overwrites its own version.  The first batch seeds every bucket from
+    ``initial`` as version -1.  The manifest holds at most ``buckets`` rows
+    per version; only that small frame is collected to list the paths.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, key: str, schema: str, initial: Callable[[], DataFrame], buckets: int = 64
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.initial = initial
+        self.buckets = buckets
+
+    def bucket(self, col: str | None = None) -> F.Column:
+        return self.bucket_of(F.col(col or self.key))
+
+    def bucket_of(self, key: F.Column) -> F.Column:
+        """Bucket of a key expression (the same hash the state is split by)."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """Buckets of the keys in ``keys`` (one column named like the state key)."""
+        rows = keys.select(self.bucket().alias("_b")).distinct().collect()
+        return sorted(r["_b"] for r in rows)
+
+    def _manifest(self) -> DataFrame | None:
+        return sinks.read_if_present(self.spark, f"{self.root}/manifest")
+
+    def _write(self, df: DataFrame, version: int, buckets: list[int]) -> None:
+        path = f"{self.root}/v={version}"
+        df.withColumn("_bucket", self.bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        written = sinks.read_if_present(self.spark, path)
+        counts = (
+            written.groupBy("_bucket").agg(F.count(F.lit(1)).alias("rows"))
+            if written is not None
+            else self.spark.createDataFrame([], "_bucket int, rows bigint")
+        )
+        listed = self.spark.createDataFrame([(b,) for b in buckets], "_bucket int")
+        marks = listed.join(counts, "_bucket", "left").select(
+            F.lit(version).cast("long").alias("version"), F.col("_bucket").alias("bucket"),
+            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        )
+        sinks.replace_partitions(marks.withColumn("v", F.lit(version)), f"{self.root}/manifest", ["v"])
+
+    def _seed(self) -> None:
+        if self._manifest() is None:
+            self._write(self.initial(), -1, list(range(self.buckets)))
+
+    def read(self, batch_id: int, buckets: list[int] | None = None) -> DataFrame:
+        """State of ``buckets`` (all when None) as of the batches before ``batch_id``."""
+        self._seed()
+        manifest = self._manifest().filter(F.col("version") < batch_id)
+        if buckets is not None:
+            manifest = manifest.filter(F.col("bucket").isin(buckets))
+        newest = manifest.groupBy("bucket").agg(F.max_by("rows", "version").alias("rows"), F.max("version").alias("version"))
+        paths = [f"{self.root}/v={r['version']}/_bucket={r['bucket']}" for r in newest.collect() if r["rows"] > 0]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, batch_id: int, buckets: list[int]) -> None:
+        """Store the full new state of ``buckets`` (rows of other buckets must not be in ``df``)."""
+        self._seed()
+        self._write(df, batch_id, buckets)
