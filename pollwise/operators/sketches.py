@@ -1,11 +1,19 @@
-"""Distinct-count estimates that stay exact for small groups.
-
-HyperLogLog (``approx_count_distinct`` at 1% relative standard error) keeps
-a fixed-size sketch per group and merges partial sketches before the
-shuffle, so a hot group costs no more than any other.  Its linear-counting
-range can still be off by one for a few dozen values, so groups whose
-estimate is small are recounted exactly: only their rows are deduplicated,
-and a group that small costs at most a few hundred distinct rows.
+"""Distinct-count estimates that stay exact for small groups and cheap for many groups.
+
+A dense HyperLogLog sketch at 1% relative error holds about 13 KB per
+group, which costs more than the values themselves when most groups are
+small.  So the estimate runs in three aggregates over the same rows:
+
+1. a coarse sketch (5% error, about 0.4 KB per group) with the row count
+   classifies every group as small or large;
+2. small groups (coarse estimate under ``EXACT_BELOW``) are counted exactly
+   from their distinct values, at most a few hundred per group;
+3. large groups get the precise sketch (1% error, so a 5% bound is more
+   than six standard errors away).
+
+Every aggregate merges partial results before its shuffle, so a hot group
+costs no more than any other; the group lists used to route rows are one
+row per group.
 """
 
 from __future__ import annotations
@@ -13,26 +21,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Estimates below this are recounted exactly (well above 100, so a 1% error
-#: cannot push a group under 100 into the estimated range).
+#: Groups whose coarse estimate is below this are counted exactly.  A group
+#: with fewer than 100 values cannot reach it (that would be a 20-sigma error).
 EXACT_BELOW = 200
-RELATIVE_SD = 0.01
+COARSE_RSD = 0.05
+PRECISE_RSD = 0.01
 
 
 def distinct_estimate(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group: ``estimate`` (double) of distinct ``value`` and ``listings``."""
-    est = rows.groupBy(*keys).agg(
-        F.approx_count_distinct(value, RELATIVE_SD).alias("_hll"), F.count(F.lit(1)).alias("listings")
+    """Per group: ``estimate`` (double) of distinct ``value`` and ``listings`` (rows)."""
+    coarse = rows.groupBy(*keys).agg(
+        F.approx_count_distinct(value, COARSE_RSD).alias("_coarse"), F.count(F.lit(1)).alias("listings")
     )
-    small = est.filter(F.col("_hll") < EXACT_BELOW).select(*keys)
+    small = coarse.filter(F.col("_coarse") < EXACT_BELOW).select(*keys)
+    large = coarse.filter(F.col("_coarse") >= EXACT_BELOW).select(*keys)
     exact = (
         rows.join(small, [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("_exact"))
+        .select(*keys, value)
+        .distinct()
+        .groupBy(*keys).agg(F.count(F.col(value)).alias("_n"))
     )
-    joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[est[k] for k in keys], est["_hll"], est["listings"], exact["_exact"]
+    precise = (
+        rows.join(large, [rows[k].eqNullSafe(large[k]) for k in keys], "left_semi")
+        .groupBy(*keys).agg(F.approx_count_distinct(value, PRECISE_RSD).alias("_n"))
     )
-    return joined.select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_hll")).cast("double").alias("estimate"), "listings"
+    counts = exact.unionByName(precise)
+    joined = coarse.join(counts, [coarse[k].eqNullSafe(counts[k]) for k in keys], "left").select(
+        *[coarse[k] for k in keys], coarse["listings"], counts["_n"]
     )
+    return joined.select(*keys, F.coalesce("_n", F.lit(0)).cast("double").alias("estimate"), "listings")
