@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import html as htmllib
 import json
 import math
 import re
@@ -201,3 +202,79 @@ def test_detail_rejects_match_python_rules(spark, scale):
                     expected[r["payload_id"]] = "bad_readme"
     got = {r.payload_id: r.reason for r in repos.repo_detail_rejects(spark, tables_dir(scale)).collect()}
     assert got == expected
+
+
+_ARTICLE = re.compile(r"<article\b([^>]*)>(.*?)</article>", re.S)
+_CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)')""")
+_TAG_OPEN = re.compile(r"<(\w+)\b([^>]*)>")
+
+
+def _classes(attrs):
+    m = _CLASS.search(attrs)
+    return (m.group(1) or m.group(2) or "").split() if m else []
+
+
+def _text_of(html, start):
+    """Text of the element opening at ``start``, up to its matching close of the same name."""
+    m = _TAG_OPEN.match(html, start)
+    tag = m.group(1)
+    depth, pos = 1, m.end()
+    pattern = re.compile(rf"<(/?){tag}\b[^>]*>")
+    while depth:
+        n = pattern.search(html, pos)
+        depth += -1 if n.group(1) else 1
+        pos = n.end()
+        if depth == 0:
+            inner = html[m.end():n.start()]
+    return htmllib.unescape(re.sub(r"<[^>]+>", "", inner))
+
+
+def _regex_cards(html):
+    if html is None:
+        return "no_cards", []
+    cards = []
+    for m in _ARTICLE.finditer(html):
+        if "Box-row" not in _classes(m.group(1)):
+            continue
+        body = m.group(2)
+        offset = m.start(2)
+        h2 = re.search(r"<h2\b[^>]*>(.*?)</h2>", body, re.S)
+        link = re.search(r"<a\b([^>]*)>", h2.group(1)) if h2 else None
+        href = re.search(r'href="([^"]*)"', link.group(1)) if link else None
+        muted = [t for t in _TAG_OPEN.finditer(body) if t.group(1) == "a" and {"Link", "Link--muted"} <= set(_classes(t.group(2)))]
+        lang = next((t for t in _TAG_OPEN.finditer(body) if 'itemprop="programmingLanguage"' in t.group(2)), None)
+        today = next((t for t in _TAG_OPEN.finditer(body) if "float-sm-right" in _classes(t.group(2))), None)
+        def number(t):
+            s = re.sub(r"[\s,]", "", _text_of(html, offset + t.start()))
+            return int(s) if s.isascii() and s.isdigit() else None
+        stars = number(muted[0]) if len(muted) > 0 else None
+        forks = number(muted[1]) if len(muted) > 1 else None
+        gained = 0
+        if today is not None:
+            run = re.search(r"[0-9,]+", _text_of(html, offset + today.start()))
+            gained = None if run and not re.search(r"[0-9]", run.group(0)) else (int(run.group(0).replace(",", "")) if run else 0)
+        if href is None or stars is None or forks is None or gained is None:
+            return "malformed_card", []
+        language = _text_of(html, offset + lang.start()).strip() if lang else ""
+        cards.append((len(cards) + 1, href.group(1).lstrip("/"), language, stars, forks, gained))
+    return ("no_cards", []) if not cards else (None, cards)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_cards_match_regex_extraction(spark, scale):
+    expected_cards, expected_rejects = set(), {}
+    for p in _rows(spark, scale, "board_pages"):
+        if p["http_status"] != 200:
+            expected_rejects[p["page_id"]] = "status"
+            continue
+        reason, cards = _regex_cards(p["html"])
+        if reason:
+            expected_rejects[p["page_id"]] = reason
+        expected_cards |= {(p["page_id"], *c) for c in cards}
+    got_cards = {
+        (r.page_id, r.sort_index, r.repository_name, r.repo_language, r.star_num, r.fork_num, r.repo_star_today)
+        for r in trending.extract_board_cards(spark, tables_dir(scale)).collect()
+    }
+    got_rejects = {r.page_id: r.reason for r in trending.board_page_rejects(spark, tables_dir(scale)).collect()}
+    assert got_rejects == expected_rejects
+    assert got_cards == expected_cards
