@@ -145,10 +145,16 @@ def merge_stats(repos: DataFrame, stats: DataFrame) -> DataFrame:
     merging the same cards twice changes nothing.
     """
     stored = repos.withColumn("_key", F.lower("name")).withColumn("_stored", F.lit(True))
-    j = stored.join(stats, "_key", "full_outer")
+    # Days after the stored last day are counted in their own step: inside one
+    # select, a lambda's reference to last_in_trending would resolve to the
+    # new last_in_trending defined alongside it.
+    j = stored.join(stats, "_key", "full_outer").withColumn(
+        "_new_days",
+        F.size(F.filter("_dates", lambda d: F.col("last_in_trending").isNull() | (d > F.col("last_in_trending")))),
+    )
     has_cards = F.col("_first").isNotNull()
     is_stored = F.coalesce(F.col("_stored"), F.lit(False))
-    new_days = F.size(F.filter("_dates", lambda d: F.col("last_in_trending").isNull() | (d > F.col("last_in_trending"))))
+    new_days = F.col("_new_days")
     merged = {
         "name": F.when(is_stored, F.col("name")).otherwise(F.col("_first.repository_name")),
         "language": F.when(is_stored, F.col("language")).otherwise(F.col("_first.repo_language")),

@@ -278,3 +278,62 @@ def test_cards_match_regex_extraction(spark, scale):
     got_rejects = {r.page_id: r.reason for r in trending.board_page_rejects(spark, tables_dir(scale)).collect()}
     assert got_rejects == expected_rejects
     assert got_cards == expected_cards
+
+
+def _cards(spark, scale):
+    return [r.asDict() for r in trending.extract_board_cards(spark, tables_dir(scale)).collect()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_merge_trending_stats_matches_python(spark, scale):
+    cards = sorted(_cards(spark, scale), key=lambda c: (c["fetched_at"], c["page_id"], c["sort_index"]))
+    by_name = defaultdict(list)
+    for c in cards:
+        by_name[c["repository_name"].lower()].append(c)
+    stored = {r["name"].lower(): r for r in _rows(spark, scale, "repositories")}
+    expected = {}
+    for key, row in stored.items():
+        row = dict(row)
+        cs = by_name.get(key)
+        if cs:
+            row["star_num"], row["fork_num"] = cs[-1]["star_num"], cs[-1]["fork_num"]
+            row["top_in_trending"] = min([row["top_in_trending"]] + [c["sort_index"] for c in cs])
+            days = {c["date"] for c in cs}
+            row["in_trending_time"] += len({d for d in days if row["last_in_trending"] is None or d > row["last_in_trending"]})
+            row["last_in_trending"] = max([row["last_in_trending"]] + list(days))
+        expected[row["name"]] = row
+    for key, cs in by_name.items():
+        if key in stored:
+            continue
+        days = {c["date"] for c in cs}
+        row = {c: None for c in _rows(spark, "sf0.001", "repositories")[0]}
+        row.update(
+            name=cs[0]["repository_name"], language=cs[0]["repo_language"], star_num=cs[-1]["star_num"],
+            fork_num=cs[-1]["fork_num"], first_in_trending=min(days), last_in_trending=max(days),
+            top_in_trending=min(c["sort_index"] for c in cs), in_trending_time=len(days),
+        )
+        expected[row["name"]] = row
+    got = {r["name"]: r.asDict() for r in trending.merge_trending_stats(spark, tables_dir(scale)).collect()}
+    assert got.keys() == expected.keys()
+    for name, row in got.items():
+        assert row == expected[name], name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_replace_rank_slices_matches_python(spark, scale):
+    newest = {}
+    for c in _cards(spark, scale):
+        s = (c["spoken_language"], c["board_language"], c["date"])
+        order = (c["fetched_at"], c["page_id"])
+        if s not in newest or order > newest[s][0]:
+            newest[s] = (order, [])
+        if newest[s][0] == order:
+            newest[s][1].append((c["repository_name"], c["sort_index"], c["star_num"], c["repo_star_today"]))
+    expected = set()
+    for r in _rows(spark, scale, "daily_ranks"):
+        if (r["spoken_language"], r["language"], r["date"]) not in newest:
+            expected.add(tuple(r.values()))
+    for (sl, lang, day), (_, rows) in newest.items():
+        expected |= {(sl, lang, day, name, idx, star, today) for name, idx, star, today in rows}
+    got = {tuple(r) for r in trending.replace_rank_slices(spark, tables_dir(scale)).collect()}
+    assert got == expected
