@@ -40,18 +40,21 @@ def screen_late(valid: DataFrame, applied: DataFrame) -> DataFrame:
     A response is late when an earlier-landed valid response of the same
     account (in this batch, in landing order, or already applied) was
     fetched later; one fetched at the same time as an applied or
-    earlier-landed response is a duplicate copy.  The window runs per
-    account over response metadata of one micro-batch.
+    earlier-landed response is a duplicate copy.  The per-account window
+    runs over response metadata only; the verdicts are joined back by id,
+    so a busy account's game lists never gather in one task.
     """
+    meta = valid.select("payload_id", "account_id", "fetched_at", "landed_at")
     w = Window.partitionBy("account_id").orderBy("landed_at", "payload_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = valid.join(applied, "account_id", "left").withColumn(
+    seen = meta.join(applied, "account_id", "left").withColumn(
         "_prior", F.greatest(F.max("fetched_at").over(w), F.col("last_fetched_at"))
     )
     verdict = (
         F.when(F.col("fetched_at") < F.col("_prior"), F.lit("late"))
         .when(F.col("fetched_at") == F.col("_prior"), F.lit("duplicate"))
     )
-    return seen.withColumn("verdict", verdict).drop("_prior", "last_fetched_at")
+    verdicts = seen.select("payload_id", verdict.alias("verdict"))
+    return valid.join(verdicts, "payload_id")
 
 
 class LedgerStream:
