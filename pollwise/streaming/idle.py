@@ -1,11 +1,11 @@
 """Keep the idle action plan current as instance-list pages land.
 
-Each micro-batch appends its parsed page checks and instance rows (no raw
-bodies) to two tables partitioned by micro-batch, then recomputes the plan
-only for the accounts the batch touched, from all of their pages so far.
-An account's plan always follows its latest poll by fetch time, so a late
-page of an older poll cannot change it, and a poll whose pages are still
-arriving is rejected as incomplete until its last page lands.
+Each micro-batch parses its pages (bodies are never stored), merges them
+into the state of the accounts it touches and recomputes only those
+accounts' plans.  An account's plan always follows its latest poll by fetch
+time, so a late page of an older poll cannot change it, and a poll whose
+pages are still arriving is rejected as incomplete until its last page
+lands.
 """
 
 from __future__ import annotations
@@ -25,53 +25,65 @@ ACTION_SCHEMA = "account_id bigint, step int, action string, instance_uuid strin
 REJECT_SCHEMA = "account_id bigint, poll_id bigint, reason string, message string"
 
 
+PAGE_SCHEMA = (
+    "payload_id bigint, account_id bigint, poll_id bigint, page_index int, fetched_at timestamp, status_ok boolean, "
+    "obj_ok boolean, code_ok boolean, msg string, max_page bigint, _time_bad boolean"
+)
+INSTANCE_SCHEMA = (
+    "payload_id bigint, account_id bigint, poll_id bigint, page_index int, pos int, uuid string, status string, "
+    "valid boolean, stop_time timestamp, time_ok boolean"
+)
+
+
 class IdleStream:
+    """foreachBatch logic of the idle plan, with state bounded to one poll per account.
+
+    Only an account's latest poll at or before the run time can shape its
+    plan: a page of an older poll never makes that poll newer (a poll's time
+    is its earliest fetch), and polls after the run time are ignored.  So
+    the state keeps, per account, the page checks and instances of that poll
+    alone, bucketed by account; a micro-batch merges its parsed pages into
+    the buckets it touches and recomputes those accounts' plans.
+    """
+
     def __init__(self, spark: SparkSession, out_dir: str, as_of=None, idle_days: int = 4, delay_minutes: int = 15):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.as_of = TM.as_timestamp(as_of)
         self.idle_days = idle_days
         self.delay_minutes = delay_minutes
-        self.plan = BucketedState(
-            spark, f"{self.out}/state/actions", "account_id", ACTION_SCHEMA, lambda: spark.createDataFrame([], ACTION_SCHEMA)
-        )
-        self.rejects = BucketedState(
-            spark, f"{self.out}/state/rejects", "account_id", REJECT_SCHEMA, lambda: spark.createDataFrame([], REJECT_SCHEMA)
-        )
+
+        def state(name: str, schema: str) -> BucketedState:
+            return BucketedState(
+                spark, f"{self.out}/state/{name}", "account_id", schema, lambda: spark.createDataFrame([], schema)
+            )
+
+        self.pages = state("pages", PAGE_SCHEMA)
+        self.instances = state("instances", INSTANCE_SCHEMA)
+        self.plan = state("actions", ACTION_SCHEMA)
+        self.rejects = state("rejects", REJECT_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
         parsed = I.parse_pages(batch).persist()
         try:
             buckets = self.plan.touched(parsed.select("account_id"))
-            self._append(I.page_flags(parsed), "pages", batch_id)
-            self._append(I.explode_instances(parsed), "instances", batch_id)
-            touched = parsed.select("account_id").distinct()
-            # Partition pruning: only the touched buckets of the history are read.
-            pages = self._history("pages", batch_id, buckets).join(touched, "account_id", "left_semi")
-            insts = self._history("instances", batch_id, buckets).join(touched, "account_id", "left_semi")
-            latest = I.latest_polls(I.poll_checks_from_flags(pages), self.as_of)
+            pages = self.pages.read(batch_id, buckets).unionByName(I.page_flags(parsed))
+            insts = self.instances.read(batch_id, buckets).unionByName(I.explode_instances(parsed))
+            latest = I.latest_polls(I.poll_checks_from_flags(pages), self.as_of).persist()
+            current = latest.select("account_id", "poll_id")
+            self.pages.write(pages.join(current, ["account_id", "poll_id"], "left_semi"), batch_id, buckets)
+            self.instances.write(insts.join(current, ["account_id", "poll_id"], "left_semi"), batch_id, buckets)
+            # Every account with state in the touched buckets is recomputed, so the
+            # buckets' plans and rejects are replaced whole.
             accepted = I.accepted_instances(insts, latest)
             targets = I.earliest_idle(accepted, latest, self.as_of, self.idle_days)
-            actions = I.plan_actions(targets, self.as_of, self.delay_minutes)
-            old_plan = self.plan.read(batch_id, buckets).join(touched, "account_id", "left_anti")
-            self.plan.write(old_plan.unionByName(actions), batch_id, buckets)
-            old_rejects = self.rejects.read(batch_id, buckets).join(touched, "account_id", "left_anti")
-            self.rejects.write(old_rejects.unionByName(I.account_rejects(latest)), batch_id, buckets)
+            self.plan.write(I.plan_actions(targets, self.as_of, self.delay_minutes), batch_id, buckets)
+            self.rejects.write(I.account_rejects(latest), batch_id, buckets)
+            latest.unpersist()
         finally:
             parsed.unpersist()
 
-    def _append(self, rows: DataFrame, name: str, batch_id: int) -> None:
-        """Add a batch's parsed rows to the history, partitioned by account bucket and batch."""
-        (
-            rows.withColumn("_bucket", self.plan.bucket()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite").partitionBy("_bucket", "batch_id").parquet(f"{self.out}/{name}")
-        )
-
-    def _history(self, name: str, batch_id: int, buckets: list[int]) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.out}/{name}")
-        return rows.filter(F.col("_bucket").isin(buckets) & (F.col("batch_id") <= batch_id)).drop("_bucket", "batch_id")
-
 
 def start_idle_stream(
     source: DataFrame, out_dir: str, checkpoint: str, as_of: dt.datetime | None = None, available_now: bool = True
