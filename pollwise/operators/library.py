@@ -75,16 +75,20 @@ def _any_missing(element):
 
 def payload_rejects(payloads: DataFrame) -> DataFrame:
     """One row per owned-games response that cannot serve as a snapshot."""
-    return (
-        judge_owned_games(payloads)
-        .filter(F.col("reason").isNotNull())
-        .select("payload_id", "account_id", "reason")
-    )
+    return rejects_of(judge_owned_games(payloads))
+
+
+def rejects_of(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reason").isNotNull()).select("payload_id", "account_id", "reason")
 
 
 def valid_owned_games(payloads: DataFrame) -> DataFrame:
     """Valid owned-games responses with their ``games`` array."""
-    return judge_owned_games(payloads).filter(F.col("reason").isNull()).drop("reason")
+    return valid_of(judge_owned_games(payloads))
+
+
+def valid_of(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reason").isNull()).drop("reason")
 
 
 def game_fields(element) -> list:
@@ -142,7 +146,12 @@ def library_snapshot(payloads: DataFrame) -> DataFrame:
     part.  One aggregate picks the response per account (partial max_by keeps
     one candidate per account per task), then its games are exploded.
     """
-    valid = valid_owned_games(payloads)
+    return snapshot_of(judge_owned_games(payloads))
+
+
+def snapshot_of(judged: DataFrame) -> DataFrame:
+    """Newest valid response's games per account, from already judged responses."""
+    valid = valid_of(judged)
     newest = valid.groupBy("account_id").agg(
         F.max_by(F.struct("payload_id", "fetched_at", "games"), F.struct("fetched_at", "payload_id")).alias("_p")
     )

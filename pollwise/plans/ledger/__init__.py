@@ -65,13 +65,14 @@ def library_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
     back.
     """
     out = out_dir or run_folder(spark, "library_refresh")
-    payloads = _payloads(spark, tables_dir)
-    sinks.write_table(LIB.payload_rejects(payloads), f"{out}/rejects")
-    new = LIB.library_snapshot(payloads)
-    if previous_snapshot is not None:
-        old = spark.read.parquet(previous_snapshot).select(*LIB.SNAPSHOT_COLUMNS)
-        new = LIB.replace_snapshot(old, new, LIB.refreshed_accounts(payloads))
-    sinks.write_table(new, f"{out}/snapshot")
+    with sinks.reused(LIB.judge_owned_games(_payloads(spark, tables_dir))) as judged:
+        sinks.write_table(LIB.rejects_of(judged), f"{out}/rejects")
+        new = LIB.snapshot_of(judged)
+        if previous_snapshot is not None:
+            old = spark.read.parquet(previous_snapshot).select(*LIB.SNAPSHOT_COLUMNS)
+            refreshed = LIB.valid_of(judged).select("account_id").distinct()
+            new = LIB.replace_snapshot(old, new, refreshed)
+        sinks.write_table(new, f"{out}/snapshot")
     return sinks.read_back(spark, f"{out}/snapshot", LIB.SNAPSHOT_COLUMNS)
 
 
@@ -121,8 +122,9 @@ def ledger_run(spark: SparkSession,
         earlier = earlier.filter(F.col("run_id") != rid).select(*L.LEDGER_ROW_COLUMNS)
         ledger = ledger.select(*L.LEDGER_ROW_COLUMNS).unionByName(earlier)
 
-    sinks.write_table(LIB.payload_rejects(payloads), f"{out}/rejects")
-    sinks.write_table(LIB.library_snapshot(payloads), f"{out}/snapshot")
+    with sinks.reused(LIB.judge_owned_games(payloads)) as judged:
+        sinks.write_table(LIB.rejects_of(judged), f"{out}/rejects")
+        sinks.write_table(LIB.snapshot_of(judged), f"{out}/snapshot")
     snapshot = spark.read.parquet(f"{out}/snapshot")
 
     rows = L.new_ledger_rows(snapshot, L.ledger_totals(ledger))

@@ -100,7 +100,7 @@ def apply_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.apply_summaries(_repos(spark, tables_dir), texts).select("name", "ai_summary")
 
 
-def next_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def next_repositories(spark: SparkSession, tables_dir: str, details: DataFrame | None = None) -> DataFrame:
     """Stored repositories with details, deletions and summaries applied.
 
     The three updates touch disjoint columns and each reads the stored
@@ -108,7 +108,8 @@ def next_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     payloads = read_table(spark, tables_dir, "repo_payloads")
     repos = _repos(spark, tables_dir)
-    detailed = RP.apply_details(repos, RP.detail_updates(RP.parse_details(payloads)))
+    details = details if details is not None else RP.parse_details(payloads)
+    detailed = RP.apply_details(repos, RP.detail_updates(details))
     deleted = RP.mark_deleted(detailed, RP.deletion_marks(payloads))
     texts = RP.completion_texts(read_table(spark, tables_dir, "summary_replies"))
     return RP.apply_summaries(deleted, texts).select(*RP.REPOSITORY_COLUMNS)
@@ -124,11 +125,11 @@ def refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     and returns the next repositories read back.
     """
     out = out_dir or run_folder(spark, "refresh_run")
-    details = _details(spark, tables_dir)
-    sinks.write_table(RP.detail_rejects(details), f"{out}/rejects")
-    sinks.write_table(next_repositories(spark, tables_dir), f"{out}/repositories")
-    needing = RP.needs_summary(RP.detail_updates(details), _repos(spark, tables_dir))
-    sinks.write_table(RP.summary_requests(needing), f"{out}/summary_requests")
+    with sinks.reused(_details(spark, tables_dir)) as details:
+        sinks.write_table(RP.detail_rejects(details), f"{out}/rejects")
+        sinks.write_table(next_repositories(spark, tables_dir, details), f"{out}/repositories")
+        needing = RP.needs_summary(RP.detail_updates(details), _repos(spark, tables_dir))
+        sinks.write_table(RP.summary_requests(needing), f"{out}/summary_requests")
     return sinks.read_back(spark, f"{out}/repositories", RP.REPOSITORY_COLUMNS)
 
 

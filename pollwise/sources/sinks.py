@@ -8,6 +8,10 @@ replaced, which also makes a retried write leave the same table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +47,13 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
+
+@contextmanager
+def reused(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep an expensive intermediate (memory, spilling to disk) while a job writes several outputs from it."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
