@@ -58,13 +58,16 @@ def batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 class BucketedState:
     """Keyed state split into hash buckets; a micro-batch rewrites only the buckets it touches.
 
-    Bucket ``b`` after micro-batch ``N`` lives in ``{root}/v={N}/_bucket={b}``
-    and a manifest (partitioned by version) records, per version, the
-    buckets written and their row counts.  Reading picks each bucket's newest
-    version below the batch id, so a replayed batch reads the same input and
-    overwrites its own version.  The first batch seeds every bucket from
+    The state of the buckets written by micro-batch ``N`` lives under
+    ``{root}/v={N}`` (partitioned by ``_bucket``), and a manifest
+    (partitioned by version) records which buckets each version covers.
+    Reading picks each bucket's newest version below the batch id and prunes
+    that version's folder to the bucket, so a replayed batch reads the same
+    input and overwrites its own version, and an emptied bucket is simply a
+    covered bucket without rows.  The first batch seeds every bucket from
     ``initial`` as version -1.  The manifest holds at most ``buckets`` rows
-    per version; only that small frame is collected to list the paths.
+    per version; only its newest entry per bucket is collected, to list the
+    versions to read.
     """
 
     def __init__(
@@ -93,19 +96,11 @@ class BucketedState:
         return sinks.read_if_present(self.spark, f"{self.root}/manifest")
 
     def _write(self, df: DataFrame, version: int, buckets: list[int]) -> None:
-        path = f"{self.root}/v={version}"
-        df.withColumn("_bucket", self.bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(path)
-        written = sinks.read_if_present(self.spark, path)
-        counts = (
-            written.groupBy("_bucket").agg(F.count(F.lit(1)).alias("rows"))
-            if written is not None
-            else self.spark.createDataFrame([], "_bucket int, rows bigint")
-        )
-        listed = self.spark.createDataFrame([(b,) for b in buckets], "_bucket int")
-        marks = listed.join(counts, "_bucket", "left").select(
-            F.lit(version).cast("long").alias("version"), F.col("_bucket").alias("bucket"),
-            F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-        )
+        # One writer per bucket: without the exchange every task would write a
+        # small file for every bucket it holds rows of.
+        keyed = df.withColumn("_bucket", self.bucket())
+        keyed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/v={version}")
+        marks = self.spark.createDataFrame([(version, b) for b in buckets], "version long, bucket int")
         sinks.replace_partitions(marks.withColumn("v", F.lit(version)), f"{self.root}/manifest", ["v"])
 
     def _seed(self) -> None:
@@ -118,11 +113,23 @@ class BucketedState:
         manifest = self._manifest().filter(F.col("version") < batch_id)
         if buckets is not None:
             manifest = manifest.filter(F.col("bucket").isin(buckets))
-        newest = manifest.groupBy("bucket").agg(F.max_by("rows", "version").alias("rows"), F.max("version").alias("version"))
-        paths = [f"{self.root}/v={r['version']}/_bucket={r['bucket']}" for r in newest.collect() if r["rows"] > 0]
-        if not paths:
+        newest = manifest.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        by_version: dict[int, list[int]] = {}
+        for row in newest:
+            by_version.setdefault(row["version"], []).append(row["bucket"])
+        frames = [
+            self.spark.read.schema(f"{self.schema}, _bucket int")
+            .parquet(f"{self.root}/v={version}")
+            .filter(F.col("_bucket").isin(bs))
+            .drop("_bucket")
+            for version, bs in sorted(by_version.items())
+        ]
+        if not frames:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
 
     def write(self, df: DataFrame, batch_id: int, buckets: list[int]) -> None:
         """Store the full new state of ``buckets`` (rows of other buckets must not be in ``df``)."""
