@@ -164,6 +164,40 @@ def mark_deleted(repos: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def refresh_updates(updates: DataFrame, marks: DataFrame, texts: DataFrame) -> DataFrame:
+    """All per-name changes of one refresh, one row per lower-cased name.
+
+    Newest detail update, latest deletion mark and newest successful summary
+    are each reduced per name first (small frames), then combined, so the
+    stored table is joined only once.
+    """
+    details = _newest_per_name(updates, list(DETAIL_COLUMNS), ["fetched_at", "payload_id"], "name")
+    summaries = _newest_per_name(texts.filter("ok"), ["content"], ["requested_at", "reply_id"], "repo_name").select(
+        "_key", F.col("_new.content").alias("_summary"), F.lit(True).alias("_has_summary")
+    )
+    return details.join(marks, "_key", "full_outer").join(summaries, "_key", "full_outer")
+
+
+def apply_refresh(repos: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored repositories with details, deletion marks and summaries applied in one join."""
+    joined = repos.withColumn("_key", name_key(F.col("name"))).join(changes, "_key", "left")
+    matched = F.col("_new").isNotNull()
+    out = []
+    for c in REPOSITORY_COLUMNS:
+        if c in DETAIL_COLUMNS:
+            new = F.col(f"_new.{c}")
+            if c in ("fork_num", "star_num"):
+                new = new.cast("int")
+            out.append(F.when(matched, new).otherwise(F.col(c)).alias(c))
+        elif c == "delete_time":
+            out.append(F.coalesce("_deleted_at", "delete_time").alias(c))
+        elif c == "ai_summary":
+            out.append(F.when(F.coalesce("_has_summary", F.lit(False)), F.col("_summary")).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)
+
+
 def completion_texts(replies: DataFrame) -> DataFrame:
     """The generated text of each reply, stripped; NULL (not ok) when unusable."""
     v = P.parse("body")

@@ -104,15 +104,14 @@ def next_repositories(spark: SparkSession, tables_dir: str, details: DataFrame |
     """Stored repositories with details, deletions and summaries applied.
 
     The three updates touch disjoint columns and each reads the stored
-    table, so they are applied one after another.
+    table, so they are reduced per name, combined, and joined to the stored
+    table once.
     """
     payloads = read_table(spark, tables_dir, "repo_payloads")
-    repos = _repos(spark, tables_dir)
     details = details if details is not None else RP.parse_details(payloads)
-    detailed = RP.apply_details(repos, RP.detail_updates(details))
-    deleted = RP.mark_deleted(detailed, RP.deletion_marks(payloads))
     texts = RP.completion_texts(read_table(spark, tables_dir, "summary_replies"))
-    return RP.apply_summaries(deleted, texts).select(*RP.REPOSITORY_COLUMNS)
+    changes = RP.refresh_updates(RP.detail_updates(details), RP.deletion_marks(payloads), texts)
+    return RP.apply_refresh(_repos(spark, tables_dir), changes)
 
 
 @query
