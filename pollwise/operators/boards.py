@@ -197,8 +197,8 @@ def lifetime_stats(ranks: DataFrame) -> DataFrame:
     return agg.drop("_key")
 
 
-#: Address of the ranked page.
-BOARD_BASE_URL = "https://github.com/trending"
+#: Default address of the ranked page (a parameter of ``board_url``).
+BOARD_BASE_URL = "https://trending.example.test/trending"
 
 
 def board_url(spoken_language, language, base: str = BOARD_BASE_URL):

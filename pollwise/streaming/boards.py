@@ -44,11 +44,7 @@ class TrendingStream:
             spark, f"{self.out}/state/slices",
             lambda: spark.createDataFrame([], "spoken_language string, language string, date date, fetched_at timestamp, page_id bigint"),
         )
-        repo_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored_repos.schema.fields) + ", _key string"
-        self.repos = BucketedState(
-            spark, f"{self.out}/state/repositories", "_key", repo_schema,
-            lambda: stored_repos.withColumn("_key", F.lower("name")),
-        )
+        self.repos = repositories_state(spark, stored_repos, self.out)
 
     @property
     def rank_store(self) -> str:
@@ -101,9 +97,17 @@ def start_trending_stream(
     return writer.start()
 
 
+def repositories_state(spark: SparkSession, stored_repos: DataFrame, out_dir: str) -> BucketedState:
+    """The stream's repository table, bucketed by lower-cased name and seeded from the stored table."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored_repos.schema.fields) + ", _key string"
+    return BucketedState(
+        spark, f"{out_dir.rstrip('/')}/state/repositories", "_key", schema,
+        lambda: stored_repos.withColumn("_key", F.lower("name")),
+    )
+
+
 def current_repositories(spark: SparkSession, stored_repos: DataFrame, out_dir: str) -> DataFrame:
-    stream = TrendingStream(spark, stored_repos.limit(0), stored_repos, out_dir)
-    return stream.repos.read(1 << 62).select(*REPOSITORY_COLUMNS)
+    return repositories_state(spark, stored_repos, out_dir).read(1 << 62).select(*REPOSITORY_COLUMNS)
 
 
 def current_ranks(spark: SparkSession, out_dir: str) -> DataFrame:
