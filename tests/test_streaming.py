@@ -101,3 +101,19 @@ def test_quality_stream_counts_late_rows_in_their_hour(spark):
     got = sorted((r.window_start.day, r.responses, r.errors) for r in SQ.current_quality(spark, out).collect())
     assert got == [(1, 1, 0), (2, 1, 0), (3, 1, 0), (5, 1, 1)]
     assert SQ.current_quality(spark, out).agg(F.sum("responses")).first()[0] == 4
+
+
+def test_replayed_micro_batch_changes_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    empty = spark.createDataFrame([], SCHEMAS["play_ledger"])
+    handler = SL.LedgerStream(spark, empty, f"{folder}/out")
+    batches = [spark.createDataFrame(rows, SCHEMAS["library_payloads"]) for rows in CHUNKS]
+    handler(batches[0], 0)
+    handler(batches[1], 1)
+    first = sorted(tuple(r) for r in SL.ledger_rows(spark, f"{folder}/out").collect())
+    handler(batches[1], 1)  # the same micro-batch again, as after a failure before commit
+    assert sorted(tuple(r) for r in SL.ledger_rows(spark, f"{folder}/out").collect()) == first
+    handler(batches[2], 2)
+    handler(batches[3], 3)
+    rows = sorted((r.snapshot_at.day, r.playtime) for r in SL.ledger_rows(spark, f"{folder}/out").collect())
+    assert rows == [(1, 100), (3, 30)]
