@@ -98,10 +98,12 @@ def cotrending_components(ranks: DataFrame, top: int = 3, max_rounds: int = 64)
     """Connected clusters of repositories that shared the top of a board-day.
 
     The graph is bipartite (repository <-> board-day), so no pairs are ever
-    materialised.  Minimum labels propagate repository -> board-day ->
-    repository each round until nothing changes; every round is two
-    aggregates and is checkpointed to the shared folder to keep the lineage
-    short.
+    materialised.  Each round propagates minimum labels repository ->
+    board-day -> repository, then jumps pointers (a node takes its label's
+    label, which lies in the same cluster), so the number of rounds grows
+    with the logarithm of a cluster's diameter.  Every round is a few
+    aggregates and joins and is checkpointed to the shared folder to keep the
+    lineage short; the loop stops when no label moved.
     """
     spark = ranks.sparkSession
     checkpoint_root(spark)
@@ -115,9 +117,15 @@ def cotrending_components(ranks: DataFrame, top: int = 3, max_rounds: int = 64)
     for _ in range(max_rounds):
         group_label = members.join(labels, "repository_key").groupBy("_group").agg(F.min("component").alias("_g"))
         proposed = members.join(group_label, "_group").groupBy("repository_key").agg(F.min("_g").alias("_new"))
+        spread = labels.join(proposed, "repository_key", "left").select(
+            "repository_key", F.least("component", "_new").alias("component"), F.col("component").alias("_old")
+        )
+        hops = spread.select(F.col("repository_key").alias("component"), F.col("component").alias("_hop"))
         updated = (
-            labels.join(proposed, "repository_key", "left")
-            .select("repository_key", F.least("component", "_new").alias("component"), (F.col("_new") < F.col("component")).alias("_moved"))
+            spread.join(hops, "component", "left")
+            .select("repository_key", F.least("component", "_hop").alias("component"), "_old")
+            .withColumn("_moved", F.col("component") < F.col("_old"))
+            .drop("_old")
             .checkpoint(eager=True)
         )
         labels = updated.drop("_moved")
