@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,3 +221,17 @@ def board_grid(spark, spoken_languages: list[str], languages: list[str]) -> Data
         (F.col("_i") * len(languages) + F.col("_j") + 1).cast("int").alias("board_seq"), "spoken_language", "language",
         board_url(F.col("spoken_language"), F.col("language")).alias("url"),
     )
+
+
+def board_requests(boards: DataFrame, base: str = BOARD_BASE_URL) -> DataFrame:
+    """Distinct boards with their fetch address, numbered in (spoken, language) order.
+
+    The numbering window runs over the distinct boards only (one row per
+    board filter pair, a handful per spoken language).
+    """
+    distinct = boards.filter(F.col("spoken_language").isNotNull() & F.col("language").isNotNull()).distinct()
+    w = Window.orderBy("spoken_language", "language")
+    return distinct.select(
+        F.row_number().over(w).cast("int").alias("board_seq"), "spoken_language", "language",
+        board_url(F.col("spoken_language"), F.col("language"), base).alias("url"),
+    )

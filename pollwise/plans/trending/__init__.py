@@ -9,6 +9,7 @@ table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollwise.operators import board_reports as BR
 from pollwise.operators import boards as B
@@ -136,3 +137,17 @@ def cotrending_components(spark: SparkSession, tables_dir: str, top: int = 3) ->
 @query
 def approx_distinct_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BR.approx_distinct_trending(_ranks(spark, tables_dir))
+
+
+@query
+def board_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address to fetch for every board seen in the stored ranks or landed pages.
+
+    Boards are numbered in (spoken language, language) order; ``'any'``
+    omits the language path segment or the spoken-language parameter.
+    """
+    ranks = _ranks(spark, tables_dir).select("spoken_language", "language")
+    pages = read_table(spark, tables_dir, "board_pages").select(
+        "spoken_language", F.col("board_language").alias("language")
+    )
+    return B.board_requests(ranks.unionByName(pages))
