@@ -118,6 +118,7 @@ def test_missing_field_rejects_whole_response_but_null_value_does_not(spark):
     del broken["img_icon_url"]
     nulled = _game(1, 1, 0, 0, 5)
     nulled["rtime_last_played"] = None
+    # Error page and non-JSON bodies below are made up for the test.
     rows = [
         _owned(1, _day(1), [_game(1, 1, 0, 0, 5), broken]),
         _owned(2, _day(2), [nulled]),
@@ -157,6 +158,7 @@ def test_card_parser_reads_the_fixture_page():
     assert cards == [(1, "acme/widget", "Go", 12345, 678, 1024), (2, "acme/notes", "", 99999, 0, 0)]
 
 
+# Broken card markup made up for the test.
 @pytest.mark.parametrize(
     "html, reason",
     [
@@ -301,6 +303,7 @@ def test_missing_page_and_failing_code(spark):
 
 
 def test_scalars(spark):
+    # Malformed counts, base64 and times are made up for the test.
     df = spark.createDataFrame(
         [("1,234 stars today", "\n12,345\n", "//a/b", "aGVs\nbG8=\n", "2024-01-01T00:00:00Z", " ok\n"),
          ("", "1.2k", "/x", "/w==", "2024-01-01T00:00:00+00:00", "　"),

@@ -12,6 +12,7 @@ from pollwise.sources import responses as RS
 
 def test_read_responses_whole_files(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Two raw response files made up for the test.
     with open(f"{folder}/a.json", "w") as fh:
         fh.write('{"response": {"games": []}}\n')
     with open(f"{folder}/b.html", "w") as fh:

@@ -30,6 +30,7 @@ def _owned(pid, fetched, landed, total, last):
 
 
 # Landing order: p1, then p3, then a copy of p3 under a new id, then p2 fetched before p3 (late).
+# The responses, including the error page, are made up for the test.
 CHUNKS = [
     [_owned(1, _day(1), _day(1), 100, 1000)],
     [_owned(3, _day(3), _day(3), 130, 2000)],
