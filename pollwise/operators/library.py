@@ -49,10 +49,7 @@ def judge_owned_games(payloads: DataFrame) -> DataFrame:
         P.parse("body").alias("_v"), F.col("body").rlike(r"^\s*\{").alias("_brace"),
     )
     games = P.get_array(F.col("_v"), "$.response.games")
-    missing = F.exists(
-        games,
-        lambda e: _any_missing(e),
-    )
+    missing = F.exists(games, _any_missing)
     reason = (
         F.when(~P.http_ok("http_status"), F.lit("status"))
         .when(F.col("_v").isNull() | ~F.coalesce(F.col("_brace"), F.lit(False)), F.lit("bad_json"))
@@ -196,13 +193,13 @@ def flatten_recent_games(payloads: DataFrame) -> DataFrame:
     )
 
 
-
 def snapshot_times(payloads: DataFrame) -> DataFrame:
     """Distinct valid responses per account with the previous one's fetch time.
 
     Works on response metadata only (no bodies), so the per-account window
     moves a few columns per poll.
     """
-    snaps = distinct_snapshots(payloads).select("account_id", "fetched_at", "payload_id")
+    valid = valid_owned_games(payloads).select("account_id", "fetched_at", "payload_id")
+    snaps = valid.groupBy("account_id", "fetched_at").agg(F.max("payload_id").alias("payload_id"))
     w = Window.partitionBy("account_id").orderBy("fetched_at")
     return snaps.withColumn("prev_fetched_at", F.lag("fetched_at").over(w))
