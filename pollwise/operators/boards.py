@@ -61,7 +61,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Accepted pages give one row per card; rejected pages one row with the
     reason.  Status is checked JVM-side; only 200 pages reach the Python
-    parser, in Arrow batches, and the HTML never crosses a shuffle.
+    parser, in Arrow batches, where they are read, and every later shuffle
+    moves typed card rows, not HTML.
     """
     ok = http_ok("http_status")
     rejected = pages.filter(~ok).select(

@@ -95,9 +95,10 @@ def duplicate_copies(source: str, rows: DataFrame, id_col: str, content: list[st
     """Members of each group of identical rows other than the smallest id.
 
     Rows are grouped on their small columns plus a SHA-256 digest of each
-    large text column, computed where the row is read, so the texts never
-    cross the network; the smallest id per group comes from a partial
-    aggregate and is joined back (AQE splits a hot group's partition).
+    large text column, computed where the row is read, so the grouping and
+    the join move digests, not texts; the smallest id per group comes from a
+    partial aggregate and is joined back (AQE splits a hot group's
+    partition).
     """
     digests = [
         F.coalesce(F.sha2(F.col(c), 256), F.lit("null")).alias(f"_d_{c}") if c in text_cols else F.col(c)
