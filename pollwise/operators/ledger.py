@@ -92,16 +92,21 @@ def assign_ids(rows: DataFrame, base: DataFrame, order: list[str], start_col: st
     """Dense ids above ``base`` following the total order of ``order``.
 
     Rows are range-partitioned on the order columns (so one hot account
-    spreads over several partitions), and numbered within each partition; the
-    partition offsets come from a frame with one row per partition, which is
-    the only thing ordered globally.  The ranged rows are checkpointed first
-    so both passes see the same partition boundaries.
+    spreads over several partitions) and sorted within each partition; each
+    row's position inside its partition is read from
+    ``monotonically_increasing_id`` (partition index in the high bits, row
+    number in the low 33) and kept by a checkpoint, so both passes see the
+    same rows in the same places.  Partition offsets come from a frame with
+    one row per partition, the only thing ordered globally, broadcast to the
+    rows: no second shuffle of the rows is needed.
     """
     spark = rows.sparkSession
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (
         rows.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
         .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -111,12 +116,10 @@ def assign_ids(rows: DataFrame, base: DataFrame, order: list[str], start_col: st
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
         F.lit(1).alias("_one"),
     ).join(base.withColumn("_one", F.lit(1)), "_one").drop("_one")
-    w = Window.partitionBy("_part").orderBy(*order)
-    numbered = ranged.withColumn("_rn", F.row_number().over(w))
     return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn("id", F.col(start_col) + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rn"))
-        .drop("_part", "_rn", "_before", start_col)
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn("id", F.col(start_col) + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") + 1)
+        .drop("_part", "_pos", "_before", start_col)
     )
 
 
