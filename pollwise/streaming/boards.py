@@ -19,7 +19,7 @@ from pollwise.operators.repositories import REPOSITORY_COLUMNS
 from pollwise.session import configure
 from pollwise.sources import sinks
 from pollwise.sources.tables import SCHEMAS, read_path
-from pollwise.streaming.state import BucketedState, VersionedTable, batch_partition
+from pollwise.streaming.state import BucketedState, batch_partition
 
 RANK_COLUMNS = tuple(SCHEMAS["daily_ranks"].names)
 _STATS_SCHEMA = (
@@ -28,6 +28,13 @@ _STATS_SCHEMA = (
     "fork_num: bigint>, _best int, _min_date date, _max_date date, _dates array<date>"
 )
 
+_SLICE_SCHEMA = "spoken_language string, language string, date date, fetched_at timestamp, page_id bigint, _slice string"
+
+
+def _slice_key() -> F.Column:
+    """One text key per board-day slice, for bucketing the applied-page state."""
+    return F.to_json(F.struct(*B.SLICE))
+
 
 class TrendingStream:
     """foreachBatch logic of the board stream, seeded from the stored tables."""
@@ -40,9 +47,8 @@ class TrendingStream:
         self.stats = BucketedState(
             spark, f"{self.out}/state/card_stats", "_key", _STATS_SCHEMA, lambda: spark.createDataFrame([], _STATS_SCHEMA)
         )
-        self.slices = VersionedTable(
-            spark, f"{self.out}/state/slices",
-            lambda: spark.createDataFrame([], "spoken_language string, language string, date date, fetched_at timestamp, page_id bigint"),
+        self.slices = BucketedState(
+            spark, f"{self.out}/state/slices", "_slice", _SLICE_SCHEMA, lambda: spark.createDataFrame([], _SLICE_SCHEMA)
         )
         self.repos = repositories_state(spark, stored_repos, self.out)
 
@@ -69,9 +75,10 @@ class TrendingStream:
             parsed.unpersist()
 
     def _replace_newer_slices(self, card_rows: DataFrame, batch_id: int) -> None:
-        applied = self.slices.read_before(batch_id)
-        newest = B.newest_slice_cards(card_rows)
-        picks = newest.select(*B.SLICE, "fetched_at", "page_id").distinct()
+        newest = B.newest_slice_cards(card_rows).withColumn("_slice", _slice_key())
+        picks = newest.select("_slice", *B.SLICE, "fetched_at", "page_id").distinct().persist()
+        buckets = self.slices.touched(picks.select("_slice"))
+        applied = self.slices.read(batch_id, buckets).drop("_slice")
         newer = picks.join(
             applied.withColumnRenamed("fetched_at", "_at").withColumnRenamed("page_id", "_pid"), B.SLICE, "left"
         ).filter(F.col("_pid").isNull() | (F.struct("fetched_at", "page_id") > F.struct("_at", "_pid"))).select(
@@ -84,7 +91,9 @@ class TrendingStream:
         if sinks.read_if_present(self.spark, self.rank_store) is None:
             sinks.replace_partitions(self.stored_ranks.select(*RANK_COLUMNS), self.rank_store, B.SLICE)
         sinks.replace_partitions(replacing.select(*RANK_COLUMNS), self.rank_store, B.SLICE)
-        self.slices.write(applied.join(newer, B.SLICE, "left_anti").unionByName(newer), batch_id)
+        kept = applied.join(newer, B.SLICE, "left_anti").unionByName(newer)
+        self.slices.write(kept.withColumn("_slice", _slice_key()), batch_id, buckets)
+        picks.unpersist()
 
 
 def start_trending_stream(
