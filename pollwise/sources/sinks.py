@@ -39,10 +39,11 @@ def read_back(spark: SparkSession, path: str, columns: list[str] | tuple[str, ..
     return spark.read.parquet(path).select(*columns)
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The parquet table at ``path``, or None when nothing was written there yet."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

@@ -93,7 +93,7 @@ class BucketedState:
         return sorted(r["_b"] for r in rows)
 
     def _manifest(self) -> DataFrame | None:
-        return sinks.read_if_present(self.spark, f"{self.root}/manifest")
+        return sinks.read_if_present(self.spark, f"{self.root}/manifest", "version long, bucket int, v int")
 
     def _write(self, df: DataFrame, version: int, buckets: list[int]) -> None:
         # One writer per bucket: without the exchange every task would write a
