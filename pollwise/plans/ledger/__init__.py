@@ -153,21 +153,25 @@ def ledger_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @query
 def daily_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes, distinct games and rows recorded per account per UTC day."""
     return R.daily_playtime(_ledger(spark, tables_dir))
 
 
 @query
 def game_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 100 games by recorded minutes, with how many accounts gained time on them."""
     return R.game_popularity(_ledger(spark, tables_dir))
 
 
 @query
 def platform_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, recorded minutes and share per desktop platform."""
     return R.platform_share(_ledger(spark, tables_dir))
 
 
 @query
 def weekly_active_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and Monday-start week, games that gained time and the minutes gained."""
     return R.weekly_active_games(_ledger(spark, tables_dir))
 
 
@@ -210,9 +214,11 @@ def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @query
 def approx_playtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of positive gains per game."""
     return R.approx_playtime_quantiles(_ledger(spark, tables_dir))
 
 
 @query
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct accounts with play per game and month (exact below 100)."""
     return R.approx_distinct_players(_ledger(spark, tables_dir))

@@ -140,21 +140,25 @@ def stale_repositories(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
 @query
 def license_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored repositories and soft-deleted ones per licence."""
     return RP.license_distribution(_repos(spark, tables_dir))
 
 
 @query
 def summary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories with a generated summary per month of first trending."""
     return RP.summary_coverage(_repos(spark, tables_dir))
 
 
 @query
 def deleted_but_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soft-deleted repositories still listed on a board after their deletion day."""
     return RP.deleted_but_trending(_repos(spark, tables_dir), read_table(spark, tables_dir, "daily_ranks"))
 
 
 @query
 def stored_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violation counts of the stored tables' keys, required fields and column lengths."""
     return RP.stored_table_checks(_repos(spark, tables_dir), read_table(spark, tables_dir, "daily_ranks"))
 
 

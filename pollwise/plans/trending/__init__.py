@@ -101,41 +101,49 @@ def lifetime_trending_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @query
 def star_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stars gained per day between consecutive listed days of each repository."""
     return BR.star_velocity(_ranks(spark, tables_dir))
 
 
 @query
 def board_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories listed on two or more boards on the same day, with their best rank."""
     return BR.board_overlap(_ranks(spark, tables_dir))
 
 
 @query
 def language_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily share of unfiltered-board listings by displayed programming language."""
     return BR.language_share(_ranks(spark, tables_dir), read_table(spark, tables_dir, "repositories"))
 
 
 @query
 def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive days on which each repository was listed on any board."""
     return BR.trending_streaks(_ranks(spark, tables_dir))
 
 
 @query
 def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day rank change of each listed repository on each board."""
     return BR.rank_movement(_ranks(spark, tables_dir))
 
 
 @query
 def new_entrants_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per board and day, repositories new to that board and new to all boards."""
     return BR.new_entrants_daily(_ranks(spark, tables_dir))
 
 
 @query
 def cotrending_components(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
+    """Clusters of repositories that shared the top of a board on the same day."""
     return BR.cotrending_components(_ranks(spark, tables_dir), top)
 
 
 @query
 def approx_distinct_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct repositories per board and month (exact below 100), with listings."""
     return BR.approx_distinct_trending(_ranks(spark, tables_dir))
 
 
