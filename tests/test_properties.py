@@ -94,3 +94,22 @@ def test_results_ignore_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_trending_run_on_its_own_outputs_changes_nothing(spark):
+    tables = tables_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = trending.trending_run(spark, tables, out_dir=f"{out}/first")
+    expected = spark_rows(first)
+    # A tables folder holding the same pages and the job's own next state.
+    again_dir = f"{out}/tables"
+    spark.read.parquet(f"{tables}/board_pages.parquet").write.parquet(f"{again_dir}/board_pages.parquet")
+    first.write.parquet(f"{again_dir}/repositories.parquet")
+    spark.read.parquet(f"{out}/first/daily_ranks").select(*SCHEMAS["daily_ranks"].names).write.parquet(
+        f"{again_dir}/daily_ranks.parquet"
+    )
+    again = trending.trending_run(spark, again_dir, out_dir=f"{out}/again")
+    assert spark_rows(again) == expected
+    ranks_first = spark_rows(spark.read.parquet(f"{out}/first/daily_ranks").select(*SCHEMAS["daily_ranks"].names))
+    ranks_again = spark_rows(spark.read.parquet(f"{out}/again/daily_ranks").select(*SCHEMAS["daily_ranks"].names))
+    assert ranks_again == ranks_first
