@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from pollwise.operators import ledger as L
 from pollwise.operators import library as LIB
-from pollwise.plans import ledger, trending
+from pollwise.plans import ledger, repos, trending
 from pollwise.sources.tables import SCHEMAS
 from tests.brute import fold_backfill
 from tests.support import spark_rows, tables_dir
@@ -113,3 +113,15 @@ def test_trending_run_on_its_own_outputs_changes_nothing(spark):
     ranks_first = spark_rows(spark.read.parquet(f"{out}/first/daily_ranks").select(*SCHEMAS["daily_ranks"].names))
     ranks_again = spark_rows(spark.read.parquet(f"{out}/again/daily_ranks").select(*SCHEMAS["daily_ranks"].names))
     assert ranks_again == ranks_first
+
+
+def test_refresh_run_twice_gives_the_same_table(spark):
+    tables = tables_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = repos.refresh_run(spark, tables, out_dir=f"{out}/first")
+    again_dir = f"{out}/tables"
+    for name in ("repo_payloads", "summary_replies"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{again_dir}/{name}.parquet")
+    first.write.parquet(f"{again_dir}/repositories.parquet")
+    again = repos.refresh_run(spark, again_dir, out_dir=f"{out}/again")
+    assert spark_rows(again) == spark_rows(first)
