@@ -3,9 +3,11 @@
 A native Structured Streaming aggregate: one-hour tumbling windows of the
 fetch time per response kind.  There is no watermark, because no response
 may be dropped for landing late; the state is one row per hour and kind,
-so it grows with the time span, not with the data.  The complete result is
-written as a new version per micro-batch, and the checkpoint keeps the
-aggregation state across restarts without double counting.
+so it grows with the time span, not with the data.  In update mode each
+trigger emits only the windows whose counts changed (with their running
+totals), which are merged into a table bucketed by window start; the
+checkpoint keeps the aggregation state across restarts without double
+counting.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pollwise.operators import responses as RS
-from pollwise.streaming.state import VersionedTable
+from pollwise.streaming.state import BucketedState
 
 QUALITY_SCHEMA = "window_start timestamp, kind string, responses bigint, errors bigint"
 
@@ -29,24 +31,36 @@ def hourly_quality(responses: DataFrame) -> DataFrame:
     )
 
 
-class _WriteVersion:
-    def __init__(self, table: VersionedTable):
-        self.table = table
-
-    def __call__(self, result: DataFrame, batch_id: int) -> None:
-        self.table.write(result, batch_id)
+class _MergeChanged:
+    """foreachBatch sink: changed windows replace their rows in the bucketed table."""
 
+    def __init__(self, table: BucketedState):
+        self.table = table
 
-def _table(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir.rstrip('/')}/quality", lambda: spark.createDataFrame([], QUALITY_SCHEMA))
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        try:
+            buckets = self.table.touched(changed.select("window_start"))
+            old = self.table.read(batch_id, buckets)
+            kept = old.join(changed.select("window_start", "kind"), ["window_start", "kind"], "left_anti")
+            self.table.write(kept.unionByName(changed), batch_id, buckets)
+        finally:
+            changed.unpersist()
+
+
+def _table(spark: SparkSession, out_dir: str) -> BucketedState:
+    return BucketedState(
+        spark, f"{out_dir.rstrip('/')}/quality", "window_start", QUALITY_SCHEMA,
+        lambda: spark.createDataFrame([], QUALITY_SCHEMA),
+    )
 
 
 def start_quality_stream(source: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     spark = source.sparkSession
     writer = (
         hourly_quality(source)
-        .writeStream.outputMode("complete")
-        .foreachBatch(_WriteVersion(_table(spark, out_dir)))
+        .writeStream.outputMode("update")
+        .foreachBatch(_MergeChanged(_table(spark, out_dir)))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -54,4 +68,4 @@ def start_quality_stream(source: DataFrame, out_dir: str, checkpoint: str, avail
 
 
 def current_quality(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _table(spark, out_dir).latest()
+    return _table(spark, out_dir).read(1 << 62)

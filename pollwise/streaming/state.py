@@ -1,10 +1,10 @@
-"""Versioned state tables for ``foreachBatch`` sinks.
+"""State tables for ``foreachBatch`` sinks, versioned by micro-batch id.
 
-The state after micro-batch ``N`` is written to ``{root}/v={N}`` and then
-marked committed.  A batch reads the newest committed version below its own
-id, so a replayed batch (same id after a restart) recomputes from the same
-input state and overwrites its own version: nothing is applied twice and
-nothing is lost.
+State written by micro-batch ``N`` goes to ``{root}/v={N}`` and is then
+recorded in a manifest.  A batch reads the newest recorded version below
+its own id, so a replayed batch (same id after a restart) recomputes from
+the same input state and overwrites its own version: nothing is applied
+twice and nothing is lost.
 """
 
 from __future__ import annotations
@@ -17,39 +17,6 @@ from pyspark.sql import functions as F
 from pollwise.sources import sinks
 
 
-class VersionedTable:
-    """One state table of a streaming job, versioned by micro-batch id."""
-
-    def __init__(self, spark: SparkSession, root: str, initial: Callable[[], DataFrame]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.initial = initial
-
-    def _commits(self) -> DataFrame | None:
-        return sinks.read_if_present(self.spark, f"{self.root}/commits")
-
-    def version_before(self, batch_id: int) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.filter(F.col("version") < batch_id).agg(F.max("version")).first()
-        return None if row is None else row[0]
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        version = self.version_before(batch_id)
-        if version is None:
-            return self.initial()
-        return self.spark.read.parquet(f"{self.root}/v={version}")
-
-    def latest(self) -> DataFrame:
-        return self.read_before(1 << 62)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        sinks.write_table(df, f"{self.root}/v={batch_id}")
-        marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("version"))
-        sinks.replace_partitions(marker.withColumn("batch", F.lit(batch_id)), f"{self.root}/commits", ["batch"])
-
-
 def batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's output rows as partition ``batch_id`` (replay overwrites)."""
     sinks.replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
