@@ -18,11 +18,6 @@ def parse(body: Column | str) -> Column:
     return F.try_parse_json(_col(body))
 
 
-def is_object(body: Column | str, parsed: Column) -> Column:
-    """True when the body is a JSON object (valid JSON starting with ``{``)."""
-    return parsed.isNotNull() & F.coalesce(_col(body).rlike(r"^\s*\{"), F.lit(False))
-
-
 def has_key(parsed: Column, path: str) -> Column:
     """True when ``path`` exists, whatever its value (JSON null included)."""
     return F.try_variant_get(parsed, path, "variant").isNotNull()

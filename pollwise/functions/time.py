@@ -45,11 +45,6 @@ def run_day(as_of: dt.datetime) -> dt.date:
     return as_of.astimezone(dt.timezone.utc).date()
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp, rounded down."""
-    return F.unix_seconds(ts)
-
-
 def iso_offset_time(text: Column) -> Column:
     """Parse ISO time that carries an explicit offset; NULL otherwise.
 

@@ -158,9 +158,9 @@ def snapshot_of(judged: DataFrame) -> DataFrame:
     return dedupe_games(exploded, ["account_id", "appid"]).select(*SNAPSHOT_COLUMNS)
 
 
-def refreshed_accounts(snapshot_source: DataFrame) -> DataFrame:
-    """Accounts that have a valid owned-games response (even an empty one)."""
-    return valid_owned_games(snapshot_source).select("account_id").distinct()
+def refreshed_accounts(judged: DataFrame) -> DataFrame:
+    """Accounts with a valid owned-games response (even an empty one) among judged responses."""
+    return valid_of(judged).select("account_id").distinct()
 
 
 def replace_snapshot(old: DataFrame, new: DataFrame, accounts: DataFrame) -> DataFrame:

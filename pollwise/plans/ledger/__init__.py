@@ -70,8 +70,7 @@ def library_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | Non
         new = LIB.snapshot_of(judged)
         if previous_snapshot is not None:
             old = spark.read.parquet(previous_snapshot).select(*LIB.SNAPSHOT_COLUMNS)
-            refreshed = LIB.valid_of(judged).select("account_id").distinct()
-            new = LIB.replace_snapshot(old, new, refreshed)
+            new = LIB.replace_snapshot(old, new, LIB.refreshed_accounts(judged))
         sinks.write_table(new, f"{out}/snapshot")
     return sinks.read_back(spark, f"{out}/snapshot", LIB.SNAPSHOT_COLUMNS)
 
