@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pollwise.operators import instances as I
 from pollwise.operators import ledger as L
 from pollwise.operators import library as LIB
 from pollwise.operators import repositories as RP
+from pollwise.plans import ledger as Q
 from pollwise.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -329,3 +331,22 @@ def test_summary_request_cuts_readme_by_code_points(spark):
     msg = RP.summary_requests(needing).collect()[0].user_message
     assert "\n描述: None\n" in msg
     assert msg.count("\U0001F600") == 2000
+
+
+def test_refresh_replaces_only_refreshed_accounts(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    old_rows = [
+        (ACCOUNT, "10", _day(1), "Game", "x", 1, 1, 0, 0, 5),
+        (ACCOUNT, "99", _day(1), "Gone", "x", 1, 1, 0, 0, 5),
+        (8, "10", _day(1), "Game", "x", 2, 2, 0, 0, 6),
+    ]
+    schema = ", ".join(
+        ["account_id bigint", "appid string", "snapshot_at timestamp", "game_name string", "img_icon_url string"]
+        + [f"{c} bigint" for c in (*LIB.COUNTERS, "rtime_last_played")]
+    )
+    spark.createDataFrame(old_rows, schema).write.parquet(f"{folder}/old_snapshot")
+    tables = f"{folder}/tables"
+    _payloads(spark, [[_game(30, 30, 0, 0, 7)]]).write.parquet(f"{tables}/library_payloads.parquet")
+    got = Q.library_refresh_run(spark, tables, out_dir=f"{folder}/out", previous_snapshot=f"{folder}/old_snapshot")
+    rows = sorted((r.account_id, r.appid, r.playtime_forever) for r in got.collect())
+    assert rows == [(ACCOUNT, "10", 30), (8, "10", 2)]
