@@ -9,6 +9,7 @@ import tempfile
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pollwise.operators import ledger as L
 from pollwise.operators import library as LIB
@@ -125,3 +126,12 @@ def test_refresh_run_twice_gives_the_same_table(spark):
     first.write.parquet(f"{again_dir}/repositories.parquet")
     again = repos.refresh_run(spark, again_dir, out_dir=f"{out}/again")
     assert spark_rows(again) == spark_rows(first)
+
+
+def test_dense_ids_with_one_hot_account(spark):
+    hot = spark.range(5000).select(F.lit(1).cast("long").alias("account_id"), F.format_string("%05d", "id").alias("appid"))
+    rest = spark.range(300).select((F.col("id") + 2).alias("account_id"), F.lit("7").alias("appid"))
+    rows = hot.unionByName(rest)
+    base = spark.createDataFrame([(1000,)], "_base long")
+    got = L.assign_ids(rows, base, L.KEY).orderBy("account_id", "appid").collect()
+    assert [r.id for r in got] == list(range(1001, 1001 + 5300))
