@@ -22,7 +22,13 @@ def data_root() -> Path:
 
 
 def tables_dir(scale: str) -> str:
-    return str(data_root() / scale)
+    """Folder of one table set; tests of a set that is not present are skipped."""
+    folder = data_root() / scale
+    if not folder.is_dir():
+        import pytest
+
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+    return str(folder)
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
