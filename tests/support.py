@@ -9,6 +9,7 @@ import os
 from pathlib import Path
 
 import duckdb
+import pytest
 
 PROJECT_TABLES = (
     "board_pages", "daily_ranks", "repositories", "repo_payloads", "summary_replies",
@@ -25,8 +26,6 @@ def tables_dir(scale: str) -> str:
     """Folder of one table set; tests of a set that is not present are skipped."""
     folder = data_root() / scale
     if not folder.is_dir():
-        import pytest
-
         pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
     return str(folder)
 
