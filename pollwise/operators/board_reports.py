@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.operators import sketches
-from pollwise.session import checkpoint_root
+from pollwise.operators.components import connected_components
 
 BOARD = ["spoken_language", "language"]
 _ORDER = ["date", "spoken_language", "language", "sort_index"]
@@ -94,45 +94,17 @@ def new_entrants_daily(ranks: DataFrame) -> DataFrame:
     return ranked.join(counts, BOARD + ["date"]).select(*BOARD, "date", "ranked", "new_to_board", "new_overall")
 
 
-def cotrending_components(ranks: DataFrame, top: int = 3, max_rounds: int = 64) -> DataFrame:
+def cotrending_components(ranks: DataFrame, top: int = 3) -> DataFrame:
     """Connected clusters of repositories that shared the top of a board-day.
 
-    The graph is bipartite (repository <-> board-day), so no pairs are ever
-    materialised.  Each round propagates minimum labels repository ->
-    board-day -> repository, then jumps pointers (a node takes its label's
-    label, which lies in the same cluster), so the number of rounds grows
-    with the logarithm of a cluster's diameter.  Every round is a few
-    aggregates and joins and is checkpointed to the shared folder to keep the
-    lineage short; the loop stops when no label moved.
+    Each repository is linked to the least one of its board-day, so the links
+    grow with the listings and no pairs are made.
     """
-    spark = ranks.sparkSession
-    checkpoint_root(spark)
-    members = (
-        _keyed(ranks.filter(F.col("sort_index") <= top))
-        .select("repository_key", F.struct(*BOARD, "date").alias("_group"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = members.select("repository_key").distinct().withColumn("component", F.col("repository_key")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_label = members.join(labels, "repository_key").groupBy("_group").agg(F.min("component").alias("_g"))
-        proposed = members.join(group_label, "_group").groupBy("repository_key").agg(F.min("_g").alias("_new"))
-        spread = labels.join(proposed, "repository_key", "left").select(
-            "repository_key", F.least("component", "_new").alias("component"), F.col("component").alias("_old")
-        )
-        hops = spread.select(F.col("repository_key").alias("component"), F.col("component").alias("_hop"))
-        updated = (
-            spread.join(hops, "component", "left")
-            .select("repository_key", F.least("component", "_hop").alias("component"), "_old")
-            .withColumn("_moved", F.col("component") < F.col("_old"))
-            .drop("_old")
-            .checkpoint(eager=True)
-        )
-        labels = updated.drop("_moved")
-        if updated.filter("_moved").limit(1).count() == 0:
-            break
+    listed = _keyed(ranks.filter(F.col("sort_index") <= top)).select("repository_key", *BOARD, "date").distinct()
+    least = listed.groupBy(*BOARD, "date").agg(F.min("repository_key").alias("b"))
+    labels = connected_components(listed.join(least, [*BOARD, "date"]).select(F.col("repository_key").alias("a"), "b"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select("repository_key", "component", "component_size")
+    return labels.join(sizes, "component").select(F.col("node").alias("repository_key"), "component", "component_size")
 
 
 def approx_distinct_trending(ranks: DataFrame) -> DataFrame:
