@@ -103,21 +103,21 @@ class QualityNet:
         return g
 
 
-def fit(texts: list[str | None], labels: list[int], epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 1) -> QualityNet:
+def fit(texts: list[str | None], labels: list[int], steps: int = 400, batch: int = 64, rate: float = 0.01, seed: int = 1) -> QualityNet:
     """A network fitted by Adam on log loss."""
     net, rng = QualityNet(seed), np.random.default_rng(seed)
     data, labels = pa.array(texts, pa.large_string()), np.asarray(labels, dtype=np.float32)
     mean, square = ({k: np.zeros_like(v) for k, v in net.w.items()} for _ in range(2))
-    t = 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(labels))
-        for i in range(0, len(order), batch):
-            own, t = order[i : i + batch], t + 1
-            for k, g in net.gradient(data.take(pa.array(own)), labels[own]).items():
-                mean[k] = 0.9 * mean[k] + 0.1 * g
-                square[k] = 0.99 * square[k] + 0.01 * g * g
-                step = rate * (1 - epoch / epochs) * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)
-                net.w[k] = (net.w[k] - step).astype(np.float32)
+    order = np.zeros(0, dtype=np.int64)
+    for t in range(1, steps + 1):
+        if len(order) < min(batch, len(labels)):
+            order = rng.permutation(len(labels))
+        own, order = order[:batch], order[batch:]
+        for k, g in net.gradient(data.take(pa.array(own)), labels[own]).items():
+            mean[k] = 0.9 * mean[k] + 0.1 * g
+            square[k] = 0.99 * square[k] + 0.01 * g * g
+            step = rate * (1 - t / (steps + 1)) * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)
+            net.w[k] = (net.w[k] - step).astype(np.float32)
     return net
 
 
