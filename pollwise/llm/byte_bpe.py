@@ -10,11 +10,14 @@ change and are filed anew. Texts are then put together from their words' ids.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +27,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pollwise.llm.tokenizer_files import SPLIT_PATTERN, read_ranks, tokenizer_file
 
 _NONE = np.iinfo(np.int32).max
-#: Characters of text whose words are merged together, and words remembered between such shares.
+#: Bytes of text whose words are merged together, and words remembered between such shares.
 _SHARE = 16 << 20
-_REMEMBERED = 2_000_000
+_REMEMBERED = 400_000
 
 
 class ByteBpe:
@@ -42,8 +45,7 @@ class ByteBpe:
         }
         self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max], dtype=np.int64)
         self.ranks = np.array([*(pairs[k] for k in self.pairs[:-1].tolist()), _NONE], dtype=np.int32)
-        self.whole = rank
-        self.known: dict[str, tuple[int, ...]] = {}
+        self._forget()
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair makes; _NONE where there is none."""
@@ -51,8 +53,8 @@ class ByteBpe:
         at = np.searchsorted(self.pairs, key)
         return np.where(self.pairs[at] == key, self.ranks[at], _NONE)
 
-    def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of every word; each word is merged on its own."""
+    def replay(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words, each merged on its own, and where each word's end."""
         size = np.array([len(w) for w in words], dtype=np.int64)
         data = np.frombuffer(b"".join(words), dtype=np.uint8)
         word = np.repeat(np.arange(len(words)), size)
@@ -74,10 +76,11 @@ class ByteBpe:
 
         while due:
             r = heapq.heappop(due)
-            at = np.unique(np.concatenate(places.pop(r)))
-            at = at[rank[at] == r]
+            at = np.concatenate(places.pop(r))
+            at = np.sort(at[rank[at] == r])
             if not len(at):
                 continue
+            at = at[np.append(True, at[1:] != at[:-1])]
             at, later = self._apart(at, after, before, token, rank, word, r)
             gone = after[at]
             token[at] = r
@@ -99,8 +102,7 @@ class ByteBpe:
                 places[key].append(own)
 
         kept = np.flatnonzero(token[:n] >= 0)
-        ids, cuts = token[kept].tolist(), np.searchsorted(word[kept], np.arange(len(words) + 1)).tolist()
-        return [tuple(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+        return token[kept].astype(np.int32), np.searchsorted(word[kept], np.arange(1, len(words) + 1))
 
     def _apart(self, at, after, before, token, rank, word, r) -> tuple[np.ndarray, np.ndarray]:
         """Places to merge now, and places to look at again.
@@ -125,16 +127,26 @@ class ByteBpe:
             return at[~careful | leftmost], at[careful & ~leftmost]
         return at, at[:0]
 
-    def learn(self, words: set[str]) -> None:
-        """Remember the ids of words not met before."""
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        spelled = [w.encode() for w in new]
-        self.known.update((w, (self.whole[s],)) for w, s in zip(new, spelled) if s in self.whole)
-        rest = [(w, s) for w, s in zip(new, spelled) if s not in self.whole]
-        if rest:
-            self.known.update(zip((w for w, _ in rest), self.replay([s for _, s in rest])))
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in one array, and where each text's begin and end."""
+        if len(self.number) > _REMEMBERED:
+            self._forget()
+        words = [np.fromiter(map(self.number.__getitem__, self.split(t or "")), dtype=np.int32) for t in texts]
+        new = [w.encode() for w in islice(self.number, len(self.ends) - 1, None)]
+        if new:
+            found = self.replay(new)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + found[1]])
+            self.ids = np.concatenate([self.ids, found[0]])
+        own = np.concatenate([np.zeros(0, dtype=np.int32), *words])
+        size = self.ends[own + 1] - self.ends[own]
+        so_far = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(self.ends[own] - so_far[:-1], size) + np.arange(so_far[-1])]
+        return ids, so_far[np.cumsum([0, *map(len, words)])]
+
+    def _forget(self) -> None:
+        """Start anew with numbering words, which a word gets when first looked up."""
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -167,14 +179,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
             step = max(1, int(batch.num_rows * min(1, _SHARE / max(1, batch.nbytes))))
             for i in range(0, batch.num_rows, step):
                 part = batch.slice(i, step)
-                words = [bpe.split(t or "") for t in part[column].to_pylist()]
-                bpe.learn(set().union(*words))
-                flat, ends = [], [0]
-                for own in words:
-                    for w in own:
-                        flat.extend(bpe.known[w])
-                    ends.append(len(flat))
-                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, dtype=np.int32)))
+                flat, ends = bpe.encode(part[column].to_pylist())
+                found = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
                 yield pa.record_batch([c.cast(f.type) for c, f in zip([*part.columns, found], schema)], schema=schema)
 
     return docs.mapInArrow(run, out)
@@ -191,8 +197,10 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", decoded: str = "d
         tokens = pa.ipc.open_stream(packed).read_all()["token"].combine_chunks()
         for batch in batches:
             lists = batch[column]
-            found = [None if x is None else b"".join(tokens.take(x).to_pylist()) for x in (v.values for v in lists)]
-            yield pa.record_batch([c.cast(f.type) for c, f in zip([*batch.columns, pa.array(found, pa.binary())], schema)], schema=schema)
+            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())]).astype(np.int32)
+            spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens.take(lists.flatten())), b"")
+            found = pc.if_else(lists.is_valid(), spelled, pa.scalar(None, pa.binary()))
+            yield pa.record_batch([c.cast(f.type) for c, f in zip([*batch.columns, found], schema)], schema=schema)
 
     return rows.mapInArrow(run, out)
 

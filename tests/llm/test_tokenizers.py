@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -34,8 +35,9 @@ def test_random_words_merge_as_in_the_library(name):
     rng, own, lib = random.Random(4), ByteBpe(read_ranks(tokenizer_file(name))), library(name)
     alphabet = ["e", "n", "t", "a", "s", "é", "ing", "-", "=", "日", "0", "th", "\n", "ver"]
     words = list({"".join(rng.choice(alphabet[: rng.randint(1, 14)]) for _ in range(rng.randint(1, 40))) for _ in range(20000)})
-    got = own.replay([w.encode() for w in words])
-    assert got == [tuple(lib._core_bpe.encode_single_piece(w.encode())) for w in words]
+    ids, ends = own.replay([w.encode() for w in words])
+    got = [x.tolist() for x in np.split(ids, ends[:-1])]
+    assert got == [lib._core_bpe.encode_single_piece(w.encode()) for w in words]
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
