@@ -8,9 +8,9 @@ node's members side by side, small nodes whole and large ones by their deeper
 branches, so comparing each class with those just before it covers small nodes
 exhaustively, at any number of documents and without a task that holds a group.
 
-Pairs that look similar are confirmed on their full sets. The most similar pair
-of each class comes first; then only pairs are left that still lie in different
-groups.
+Pairs that look similar are confirmed on their full sets: first each class with
+its most similar neighbour, then all neighbours that are still in different
+groups. A large group is thus held together by few pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pollwise.operators.components import connected_components
 from pollwise.session import run_folder
 
 #: Minwise hashes of a set, branches of a path, trees, and members that one is compared with.
-HASHES, DEPTH, TREES, NEIGHBOURS = 64, 8, 16, 24
+HASHES, DEPTH, TREES, NEIGHBOURS = 128, 8, 16, 24
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -74,7 +74,7 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = batch.num_rows
         minwise = np.frombuffer(b"".join(batch["minwise"].to_pylist()), dtype=np.uint32).reshape(n, HASHES)
         bits = rolling.mixed(minwise.astype(np.uint64))
-        sketch = np.stack([np.bitwise_or.reduce(((bits >> np.uint64(s)) & np.uint64(1)) << np.arange(HASHES, dtype=np.uint64), axis=1) for s in (0, 1)], axis=1)
+        sketch = np.concatenate([np.packbits((bits >> np.uint64(s)) & np.uint64(1), axis=1) for s in (0, 1)], axis=1)
         sketches = pa.array([x.tobytes() for x in sketch], pa.binary())
         for tree in range(TREES):
             node, path = np.full(n, tree + 1, dtype=np.uint64), np.zeros((n, DEPTH + 1), dtype=">u4")
@@ -86,30 +86,57 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([x.tobytes() for x in path], pa.binary()), batch["id"], sketches], names=["path", "id", "sketch"])
 
 
-def _neighbours(similarity: float):
+def _neighbours(similarity: float, best: bool):
+    """Pairs of neighbours that look similar.
+
+    With ``best``, only each member's most similar neighbour, and (with ``same``
+    0) the smallest id among those that are surely similar: members of a large
+    group then agree on a few ids. Else all that lie in different groups.
+    """
     equal = similarity + (1 - similarity) / 4
-    least = HASHES * equal - 5 * (HASHES * equal * (1 - equal)) ** 0.5  # five standard deviations below
+    # a pair exactly at the limit falls four standard deviations below once in 30,000 times
+    spread = (HASHES * equal * (1 - equal)) ** 0.5
+    least, sure = HASHES * equal - 4 * spread, HASHES * equal + spread
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sketches = np.zeros(0, dtype=np.int64), np.zeros((0, 2), dtype=np.uint64)
+        ids, groups, sketches = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros((0, HASHES // 32), dtype=np.uint64)
         for batch in batches:
             old = len(ids)
             ids = np.concatenate([ids, batch["id"].to_numpy()])
-            sketches = np.concatenate([sketches, np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, 2)])
-            found = []
+            groups = np.concatenate([groups, batch["group"].to_numpy()])
+            sketches = np.concatenate([sketches, np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, HASHES // 32)])
+            top, other, found = np.zeros((2, len(ids)), dtype=np.int32), np.zeros((2, len(ids)), dtype=np.int64), []
+            low = ids.copy()
             for lag in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
                 first = max(0, old - lag)
-                a, b = slice(first, len(ids) - lag), slice(first + lag, len(ids))
+                a, b = np.arange(first, len(ids) - lag), np.arange(first + lag, len(ids))
                 differ = sketches[a] ^ sketches[b]
-                same = HASHES - np.bitwise_count(differ[:, 0] | differ[:, 1]).astype(np.int32)
-                near = np.flatnonzero((same >= least) & (ids[a] != ids[b]))
-                found.append((np.minimum(ids[a], ids[b])[near], np.maximum(ids[a], ids[b])[near], same[near]))
+                same = HASHES - np.bitwise_count(differ[:, : HASHES // 64] | differ[:, HASHES // 64 :]).sum(axis=1, dtype=np.int32)
+                near = np.flatnonzero((same >= least) & (groups[a] != groups[b]))
+                a, b, same = a[near], b[near], same[near]
+                if best:
+                    for side, x, y in ((0, a, b), (1, b, a)):
+                        more = same > top[side, x]
+                        top[side, x[more]], other[side, x[more]] = same[more], ids[y[more]]
+                        near = same >= sure  # each x occurs once
+                        low[x[near]] = np.minimum(low[x[near]], ids[y[near]])
+                else:
+                    found.append((ids[a], ids[b], same))
+            if best:
+                found = [(ids[x := np.flatnonzero(top[side])], other[side, x], top[side, x]) for side in (0, 1)]
+                x = np.flatnonzero(low < ids)
+                found.append((ids[x], low[x], np.zeros(len(x), dtype=np.int32)))
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], names=["a", "b", "same"])
-            ids, sketches = ids[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
+            ids, groups, sketches = ids[-NEIGHBOURS:], groups[-NEIGHBOURS:], sketches[-NEIGHBOURS:]
     return pairs
 
 
+def _near_pairs(paths: DataFrame, percent: int, best: bool) -> DataFrame:
+    in_order = paths.select("path", "id", "group", "sketch").repartitionByRange("path", "id").sortWithinPartitions("path", "id")
+    return in_order.mapInArrow(_neighbours(percent / 100, best), "a long, b long, same int")
+
+
 def _packed_set(own: np.ndarray) -> bytes:
     """The upper 40 bits of sorted hashes, byte by byte."""
     return own.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
@@ -152,6 +179,18 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _stored(with_both.mapInArrow(_confirmed(percent), "a long, b long"), "near_links")
 
 
+def _once(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _best_pairs(found: DataFrame) -> DataFrame:
+    """Over all trees, each member with its most similar neighbour and with its surely similar one of smallest id."""
+    sides = F.array(F.struct("a", "b", "same"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "same"))
+    sides = found.select(F.explode(F.when(F.col("same") > 0, sides).otherwise(F.slice(sides, 1, 1))).alias("side")).select("side.*")
+    nearest, low = F.max(F.when(F.col("same") > 0, F.struct("same", "b")))["b"], F.min(F.when(F.col("same") == 0, F.col("b")))
+    return _once(sides.groupBy("a").agg(F.array(nearest, low).alias("b")).select("a", F.explode("b").alias("b")).where("b IS NOT NULL"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
 
@@ -174,24 +213,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     classes = _stored(least.select(F.xxhash64("digest").alias("id"), "digest", "least.*"), "classes")
 
     paths = _stored(classes.select("id", "minwise").mapInArrow(_paths, "path binary, id long, sketch binary"), "paths")
-    in_order = paths.repartitionByRange("path", "id").sortWithinPartitions("path", "id")
-    pairs = in_order.mapInArrow(_neighbours(percent / 100), "a long, b long, same int")
-    pairs = _stored(pairs.groupBy("a", "b").agg(F.max("same").alias("same")), "near_pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    pointers = classes.join(needed, "id", "left_semi").select("block", "row", "id")
+    best = _stored(_best_pairs(_near_pairs(paths.withColumn("group", F.col("id")), percent, best=True)), "best_pairs")
+    similar = best.select(F.explode(F.array("a", "b")).alias("id")).distinct()  # all that have a similar neighbour
+    pointers = classes.join(similar, "id", "left_semi").select("block", "row", "id")
     sets = _stored(with_findings(blocks, pointers, ["row", "id"]).mapInArrow(_sets(width), "id long, shingles binary"), "shingle_sets")
-
-    sides = pairs.select(F.explode(F.array(F.struct("a", F.col("b").alias("other"), "same"), F.struct(F.col("b").alias("a"), F.col("a").alias("other"), "same"))).alias("side")).select("side.*")
-    best = sides.groupBy("a").agg(F.max(F.struct("same", F.col("other"))).alias("best")).select("a", F.col("best.other").alias("other"))
-    best = _stored(best.select(F.least("a", "other").alias("a"), F.greatest("a", "other").alias("b")).distinct(), "best_pairs")
     links = _links(best, sets, percent)
     groups = connected_components(links)
-    left = pairs.join(best, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        left = left.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
-    left = left.where(~F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False)))
-    groups = connected_components(links.unionByName(_links(left, sets, percent)))
+    apart = similar.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", F.coalesce("component", "id").alias("group"))
+    more = _links(_once(_near_pairs(paths.join(apart, "id"), percent, best=False)), sets, percent)
+    groups = connected_components(links.unionByName(more))
 
     members = classes.select("id", "digest", "doc_id").join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
