@@ -44,7 +44,7 @@ class CardParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[str] = []
-        self.card: _Card | None = None
+        self.open: list[_Card] = []  # an article left unclosed holds those after it
         self.cards: list[_Card] = []
         self.captures: list[tuple[int, list[str]]] = []
 
@@ -54,14 +54,23 @@ class CardParser(HTMLParser):
             attr.setdefault(k, v)
         classes = (attr.get("class") or "").split()
         if tag in _VOID:
+            self._textless(attr)
             return
         self.stack.append(tag)
         depth = len(self.stack)
-        card = self.card
-        if card is None:
-            if tag == "article" and "Box-row" in classes:
-                self.card = _Card(depth)
-            return
+        for card in self.open:
+            self._field(card, tag, attr, classes, depth)
+        if tag == "article" and "Box-row" in classes:
+            self.open.append(_Card(depth))
+            self.cards.append(self.open[-1])
+
+    def _textless(self, attr):
+        """An element without text can still be the first that names a language."""
+        for card in self.open:
+            if card.lang is None and attr.get("itemprop") == "programmingLanguage":
+                card.lang = []
+
+    def _field(self, card, tag, attr, classes, depth):
         if tag == "h2" and card.h2_depth is None and not card.h2_done:
             card.h2_depth = depth
         if tag == "a":
@@ -81,10 +90,11 @@ class CardParser(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         # A self-closed element has no text; only a self-closed link matters.
-        card = self.card
-        if card is not None and tag == "a" and card.h2_depth is not None and not card.link_seen:
-            card.link_seen = True
-            card.href = dict(attrs).get("href")
+        self._textless(dict(attrs))
+        for card in self.open:
+            if tag == "a" and card.h2_depth is not None and not card.link_seen:
+                card.link_seen = True
+                card.href = dict(attrs).get("href")
 
     def handle_endtag(self, tag):
         if tag not in self.stack:
@@ -93,28 +103,18 @@ class CardParser(HTMLParser):
         del self.stack[idx:]
         depth = len(self.stack)
         self.captures = [(d, b) for d, b in self.captures if d <= depth]
-        card = self.card
-        if card is None:
-            return
-        if card.h2_depth is not None and card.h2_depth > depth:
-            card.h2_depth = None
-            card.h2_done = True
-        if card.depth > depth:
-            self._close_card()
+        for card in self.open:
+            if card.h2_depth is not None and card.h2_depth > depth:
+                card.h2_depth = None
+                card.h2_done = True
+        self.open = [card for card in self.open if card.depth <= depth]
 
     def handle_data(self, data):
         for _, buf in self.captures:
             buf.append(data)
 
-    def _close_card(self):
-        self.cards.append(self.card)
-        self.card = None
-        self.captures = []
-
     def finish(self) -> list[_Card]:
         self.close()
-        if self.card is not None:
-            self._close_card()
         return self.cards
 
 

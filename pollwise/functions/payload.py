@@ -12,10 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LAST = "end of body"
+
 
 def parse(body: Column | str) -> Column:
-    """Variant of a JSON text, NULL when the text is not JSON."""
-    return F.try_parse_json(_col(body))
+    """Variant of a JSON text, NULL when the text is not JSON.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array: anything that follows the value breaks the array or
+    moves its last element.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_LAST}"]')))
+    return F.when(F.try_variant_get(whole, "$[1]", "string") == _LAST, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def has_key(parsed: Column, path: str) -> Column:

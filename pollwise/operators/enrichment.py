@@ -1,15 +1,17 @@
-"""Enrichment through caller-supplied functions, one Arrow batch at a time.
+"""Enrichment through caller-supplied functions, one row at a time.
 
 Two external calls are mapped over rows: a resolver that fetches a
 repository's metadata and README, and a text model that writes a summary.
-Both run inside ``mapInPandas`` so Spark spreads the calls over tasks; a
-batch that fails is retried row by row, and a row that still fails gets its
-error text instead of a result, leaving every other row untouched.  Results
+Both run inside ``mapInPandas`` so Spark spreads the calls over tasks, one
+call for each row; a row that fails gets its error text instead of a result,
+leaving every other row untouched.  Results
 should be written before they are used, since Spark may rerun a task.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -25,27 +27,20 @@ Model = Callable[[pd.DataFrame], pd.Series]
 
 
 def _isolated(call: Callable[[pd.DataFrame], pd.DataFrame], keep: list[str], out: T.StructType):
-    """Wrap a batch function so one failing row only fails itself."""
+    """Call a function once for each row, so a failing row fails alone and repeats no other's call."""
     result_cols = [f.name for f in out.fields if f.name not in keep and f.name != "error"]
 
+    def one(row: pd.DataFrame) -> dict:
+        try:
+            got = call(row).reset_index(drop=True).iloc[0]
+            return {c: got[c] for c in result_cols} | {"error": None}
+        except Exception as err:
+            return dict.fromkeys(result_cols) | {"error": f"{type(err).__name__}: {err}"}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            try:
-                res = call(batch).reset_index(drop=True)
-                frame = pd.concat([batch[keep].reset_index(drop=True), res[result_cols]], axis=1)
-                frame["error"] = None
-            except Exception:
-                rows = []
-                for i in range(len(batch)):
-                    one = batch.iloc[[i]]
-                    base = one[keep].iloc[0].to_dict()
-                    try:
-                        got = call(one).reset_index(drop=True).iloc[0]
-                        rows.append({**base, **{c: got[c] for c in result_cols}, "error": None})
-                    except Exception as err:
-                        rows.append({**base, **{c: None for c in result_cols}, "error": f"{type(err).__name__}: {err}"})
-                frame = pd.DataFrame(rows, columns=[f.name for f in out.fields])
-            yield frame[[f.name for f in out.fields]]
+            rows = [batch[keep].iloc[i].to_dict() | one(batch.iloc[[i]]) for i in range(len(batch))]
+            yield pd.DataFrame(rows, columns=[f.name for f in out.fields])
 
     return run
 
@@ -78,7 +73,7 @@ def enrich_rows(requests: DataFrame, resolver: Resolver, parallelism: int | None
     extra = [c for c in requests.columns if c not in ("name", "repo_url", "readme_url")]
     metadata = resolve(
         requests.select("name", F.lit("repo").alias("kind"), F.col("repo_url").alias("url"), *extra), resolver, parallelism
-    )
+    ).checkpoint()  # read twice below, asked for once
     v = F.try_parse_json("body")
     gone = F.coalesce(F.try_variant_get(v, "$.message", "variant").isNotNull(), F.lit(False))
     usable = metadata.filter(F.col("error").isNull() & ~gone).select("name")
@@ -113,8 +108,8 @@ def summarize_rows(requests: DataFrame, model: Model, parallelism: int | None =
     return out.withColumn("ok", F.col("error").isNull() & F.col("content").isNotNull())
 
 
-def extractive_summary(batch: pd.DataFrame, limit: int = 200) -> pd.Series:
-    """A model-free summary: the request's README text, headings and markup dropped, cut to ``limit`` characters.
+def extractive_summary(batch: pd.DataFrame, sentences: int = 2) -> pd.Series:
+    """A model-free summary: the README's whole sentences whose words recur most, in their order.
 
     Useful as a fallback or a dry run when no text model is available.
     """
@@ -123,8 +118,9 @@ def extractive_summary(batch: pd.DataFrame, limit: int = 200) -> pd.Series:
         end = user_message.rfind("\n</README>")
         body = user_message[start + 9 : end] if start >= 0 and end > start else user_message
         lines = [ln.strip().lstrip("#").strip() for ln in body.splitlines()]
-        text = " ".join(ln for ln in lines if ln and not ln.startswith(("|", "```", "!")))
-        return text[:limit]
+        found = [s for ln in lines if not ln.startswith(("|", "```", "!")) for s in re.split(r"(?<=[.!?。])\s+", ln) if s]
+        seen = Counter(w for s in found for w in s.lower().split())
+        best = sorted(range(len(found)), key=lambda i: (-sum(seen[w] for w in found[i].lower().split()) / len(found[i].split()), i))[:sentences]
+        return " ".join(found[i] for i in sorted(best))
 
     return batch["user_message"].map(one)
-

@@ -110,13 +110,15 @@ def poll_checks_from_flags(pages: DataFrame) -> DataFrame:
         F.min(
             F.when(F.col("status_ok") & F.col("obj_ok") & ~F.col("code_ok"), F.struct("page_index", "payload_id", "msg"))
         ).alias("_first_failing"),
-        F.array_sort(F.collect_set("page_index")).alias("_pages"),
+        F.min("page_index").alias("_first_page"),
+        F.max("page_index").alias("_last_page"),
+        F.size(F.collect_set("page_index")).alias("_pages"),
         F.max("max_page").alias("_max_page"),
         F.bool_or("_time_bad").alias("time_bad"),
     )
     pages_ok = F.coalesce(
-        F.col("_pages") == F.sequence(F.lit(1), F.col("_max_page").cast("int")), F.lit(False)
-    ) & (F.col("_max_page") >= 1)
+        (F.col("_first_page") == 1) & (F.col("_last_page") == F.col("_max_page")) & (F.col("_pages") == F.col("_max_page")), F.lit(False)
+    )
     reason = (
         F.when(F.col("_bad_status"), F.lit("status"))
         .when(F.col("_bad_json"), F.lit("bad_json"))

@@ -8,6 +8,7 @@ results into a fresh run folder and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,14 @@ def run_id_of(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%SZ")
 
 
+def _snapshot_before(spark: SparkSession, path: str, run_id: str) -> DataFrame | None:
+    """The stored library of the newest run before ``run_id``, if there is one."""
+    stored = sinks.read_if_present(spark, path)
+    names = {m[1] for f in stored.inputFiles() if (m := re.search(r"/run_id=([^/]+)/", f))} if stored is not None else set()
+    newest = max((n for n in names if n < run_id), default=None)
+    return None if newest is None else spark.read.parquet(f"{path}/run_id={newest}").select(*LIB.SNAPSHOT_COLUMNS)
+
+
 @query
 def ledger_run(spark: SparkSession,
     tables_dir: str,
@@ -107,8 +116,9 @@ def ledger_run(spark: SparkSession,
     subtract the recorded sums; number the rows above the greatest stored
     id; stamp the run time; append them as the ``run_id`` partition of the
     ledger's appended rows.  Rerunning with the same ``run_id`` overwrites
-    that partition instead of appending twice, and rows already appended
-    under that run id are left out of the totals.
+    that partition, also with no rows at all, and rows already appended under
+    that run id are left out of the totals.  Accounts without a new response
+    keep the library they had after the run before.
     """
     when = TM.as_timestamp(as_of)
     rid = run_id or run_id_of(when)
@@ -118,19 +128,23 @@ def ledger_run(spark: SparkSession,
     appended_path = f"{out}/ledger_appended"
     earlier = sinks.read_if_present(spark, appended_path)
     if earlier is not None:
-        earlier = earlier.filter(F.col("run_id") != rid).select(*L.LEDGER_ROW_COLUMNS)
+        earlier = earlier.filter(F.col("run_id").cast("string") != rid).select(*L.LEDGER_ROW_COLUMNS)
         ledger = ledger.select(*L.LEDGER_ROW_COLUMNS).unionByName(earlier)
 
     with sinks.reused(LIB.judge_owned_games(payloads)) as judged:
         sinks.write_table(LIB.rejects_of(judged), f"{out}/rejects")
-        sinks.write_table(LIB.snapshot_of(judged), f"{out}/snapshot")
-    snapshot = spark.read.parquet(f"{out}/snapshot")
+        library = LIB.snapshot_of(judged)
+        before = _snapshot_before(spark, f"{out}/snapshot", rid)
+        if before is not None:
+            library = LIB.replace_snapshot(before, library, LIB.refreshed_accounts(judged))
+        sinks.write_table(library, f"{out}/snapshot/run_id={rid}")
+    snapshot = spark.read.parquet(f"{out}/snapshot/run_id={rid}")
 
     rows = L.new_ledger_rows(snapshot, L.ledger_totals(ledger))
     with_ids = L.assign_ids(rows, L.max_ledger_id(ledger), L.KEY)
     stamped = L.stamp(with_ids, TM.ts_literal(when)).select(*L.LEDGER_ROW_COLUMNS)
-    sinks.replace_partitions(stamped.withColumn("run_id", F.lit(rid)), appended_path, ["run_id"])
-    return spark.read.parquet(appended_path).filter(F.col("run_id") == rid).select(*L.LEDGER_ROW_COLUMNS)
+    sinks.write_table(stamped, f"{appended_path}/run_id={rid}")
+    return sinks.read_back(spark, f"{appended_path}/run_id={rid}", L.LEDGER_ROW_COLUMNS)
 
 
 @query

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pollwise.operators import ledger as L
@@ -96,7 +97,8 @@ class LedgerStream:
             totals = self.totals.read(batch_id, buckets)
             rows = L.backfill(games, totals).select(*LEDGER_STREAM_COLUMNS)
             batch_partition(rows, f"{self.out}/ledger", batch_id)
-            written = self.spark.read.parquet(f"{self.out}/ledger").filter(F.col("batch_id") == batch_id)
+            schema = T.StructType([*rows.schema.fields, T.StructField("batch_id", T.LongType())])
+            written = self.spark.read.schema(schema).parquet(f"{self.out}/ledger").filter(F.col("batch_id") == batch_id)
             self.totals.write(_merge_totals(totals, written), batch_id, buckets)
             newest = accepted.groupBy("account_id").agg(F.max("fetched_at").alias("_new"))
             merged = applied.join(newest, "account_id", "full_outer").select(
