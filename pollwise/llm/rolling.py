@@ -86,6 +86,14 @@ def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
     return mixed((sums[width:] - sums[:n]) * down[:n])
 
 
+def byte_windows(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every stretch of ``width`` consecutive bytes."""
+    out = np.empty(max(0, len(data) - width + 1), dtype=np.uint64)
+    for i in range(0, len(out), _STRETCH):
+        out[i : i + _STRETCH] = window_hashes(_BYTE_VALUES[data[i : i + _STRETCH + width - 1]], width)
+    return out
+
+
 def sliding(a: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (np.minimum or np.maximum) over every ``width`` neighbours."""
     if len(a) < width:
