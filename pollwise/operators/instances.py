@@ -140,6 +140,18 @@ def latest_polls(checks: DataFrame, as_of: dt.datetime) -> DataFrame:
     return best.select("account_id", "_p.*")
 
 
+def open_polls(checks: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Polls that may still decide an account's plan as more pages land.
+
+    Only a usable poll older than another usable one is closed. The time of a
+    poll with missing pages can still move back, so none of its pages may go.
+    """
+    usable = latest_polls(checks.filter(F.col("reason").isNull()), as_of)
+    newest = usable.select("account_id", F.struct("poll_time", "poll_id").alias("_newest"))
+    closed = F.col("reason").isNull() & (F.struct("poll_time", "poll_id") < F.col("_newest"))
+    return checks.join(newest, "account_id", "left").filter(~F.coalesce(closed, F.lit(False))).select(*POLL)
+
+
 def account_rejects(latest: DataFrame) -> DataFrame:
     """Accounts whose latest poll cannot be used, with the first reason."""
     reason = F.coalesce(F.col("reason"), F.when(F.col("time_bad"), F.lit("bad_time")))

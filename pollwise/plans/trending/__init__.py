@@ -47,9 +47,7 @@ def write_rank_slices(spark: SparkSession, stored: DataFrame, replacing: DataFra
 
     Rewriting the same slices again leaves the same table.
     """
-    if sinks.read_if_present(spark, store) is None:
-        sinks.replace_partitions(stored.select(*RANK_COLUMNS), store, B.SLICE)
-    sinks.replace_partitions(replacing.select(*RANK_COLUMNS), store, B.SLICE)
+    sinks.replace_slices(stored.select(*RANK_COLUMNS), replacing.select(*RANK_COLUMNS), store, B.SLICE)
     return read_path(spark, store, "daily_ranks").select(*RANK_COLUMNS)
 
 

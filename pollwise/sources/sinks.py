@@ -35,6 +35,19 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     )
 
 
+def replace_slices(stored: DataFrame, replacing: DataFrame, path: str, slice_cols: list[str]) -> None:
+    """Seed the store at ``path`` from ``stored`` once, then overwrite the slices in ``replacing``.
+
+    A marker beside the store is written after all seeds, so a retry repeats
+    seeding that was interrupted. Each slice becomes one file.
+    """
+    marker = f"{path}_seeded"
+    if read_if_present(stored.sparkSession, marker) is None:
+        replace_partitions(stored.repartition(*slice_cols), path, slice_cols)
+        write_table(stored.sparkSession.range(1), marker)
+    replace_partitions(replacing.repartition(*slice_cols), path, slice_cols)
+
+
 def read_back(spark: SparkSession, path: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 

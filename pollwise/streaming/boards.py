@@ -88,9 +88,7 @@ class TrendingStream:
             *B.SLICE, "repository_name", "sort_index",
             F.col("star_num").cast("int").alias("repo_star"), F.col("repo_star_today").cast("int").alias("repo_star_today"),
         )
-        if sinks.read_if_present(self.spark, self.rank_store) is None:
-            sinks.replace_partitions(self.stored_ranks.select(*RANK_COLUMNS), self.rank_store, B.SLICE)
-        sinks.replace_partitions(replacing.select(*RANK_COLUMNS), self.rank_store, B.SLICE)
+        sinks.replace_slices(self.stored_ranks.select(*RANK_COLUMNS), replacing.select(*RANK_COLUMNS), self.rank_store, B.SLICE)
         kept = applied.join(newer, B.SLICE, "left_anti").unionByName(newer)
         self.slices.write(kept.withColumn("_slice", _slice_key()), batch_id, buckets)
         picks.unpersist()

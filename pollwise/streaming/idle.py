@@ -70,8 +70,9 @@ class IdleStream:
             buckets = self.plan.touched(parsed.select("account_id"))
             pages = self.pages.read(batch_id, buckets).unionByName(I.page_flags(parsed))
             insts = self.instances.read(batch_id, buckets).unionByName(I.explode_instances(parsed))
-            latest = I.latest_polls(I.poll_checks_from_flags(pages), self.as_of).persist()
-            current = latest.select("account_id", "poll_id")
+            checks = I.poll_checks_from_flags(pages)
+            latest = I.latest_polls(checks, self.as_of).persist()
+            current = I.open_polls(checks, self.as_of)
             self.pages.write(pages.join(current, ["account_id", "poll_id"], "left_semi"), batch_id, buckets)
             self.instances.write(insts.join(current, ["account_id", "poll_id"], "left_semi"), batch_id, buckets)
             # Every account with state in the touched buckets is recomputed, so the
