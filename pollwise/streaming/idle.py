@@ -3,9 +3,8 @@
 Each micro-batch parses its pages (bodies are never stored), merges them
 into the state of the accounts it touches and recomputes only those
 accounts' plans.  An account's plan always follows its latest poll by fetch
-time, so a late page of an older poll cannot change it, and a poll whose
-pages are still arriving is rejected as incomplete until its last page
-lands.
+time. A poll whose pages are still arriving is rejected as incomplete until its
+last page lands; its pages are kept, since a late one can move its time back.
 """
 
 from __future__ import annotations
