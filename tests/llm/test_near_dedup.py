@@ -53,3 +53,27 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     got = sorted(((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicates(frame, width=2).collect()))
     assert got == [(0, 0, True), (0, 0, True), (5, 5, True), (5, 5, True), (7, 5, False), (7, 7, True)]
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_a_text_keeps_its_many_copies_that_differ_from_each_other(spark):
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(300)]
+    rows = [(5000, " ".join(original))]
+    for i in range(3000):
+        words = list(original)
+        for at in rng.sample(range(0, 300, 2), 13):  # some 273 of 325 word pairs are common to both
+            words[at] = f"n{i}x{at}"
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), width=2).collect()
+    assert {r.component_id for r in got} == {0}
+
+
+def test_copies_among_thousands_of_pages_of_one_template(spark):
+    rng = random.Random(4)
+    template = [f"t{i}" for i in range(240)]
+    own = [[f"p{i}x{j}" for j in range(40)] for i in range(3000)]  # two pages share 239 of 319 word pairs
+    rows = [(i, " ".join(template + words)) for i, words in enumerate(own)]
+    for i in range(0, 3000, 100):
+        rows.append((10_000 + i, " ".join(template + own[i][:30] + [f"c{i}x{rng.random()}" for _ in range(10)])))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), width=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {doc: doc - 10_000 if doc >= 10_000 else doc for doc, _ in rows}
