@@ -31,6 +31,8 @@ from pollwise.session import run_folder
 SCORED, SEEN, CLASSES, SINGLE = 32, 16, 512, 448
 WIDTH, HIDDEN = 32, 48
 _SLICE_BYTES = 48 << 20
+#: Subword ids whose counts are added up together.
+_ID_RANGE = 1024
 
 
 class AttentionModel:
@@ -166,31 +168,38 @@ class _Words:
 
 
 def _block_counts(slices: int, tokens: list[bytes]):
-    """Training counts of each block: words by slice, and subword ids as slice -1."""
+    """Training counts: each block's words by slice, and the task's subword ids by range, as slices -1, -2 and so on."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(tokens)
+        subwords, ids, block = Subwords(tokens), np.zeros(len(tokens) + 1, dtype=np.uint32), None
+        row = lambda s, words, n: pa.record_batch([pa.array([s], pa.int32()), pa.array([block]), pa.array([words.tobytes()], pa.binary()), pa.array([n.tobytes()], pa.binary())], names=["slice", "block", "words", "counts"])
         for batch in batches:
             for block, body in zip(batch["block"].to_pylist(), batch["body"]):
                 rows = unpacked(body.as_py())
                 own, train = _Words(rows, slices), ~_held_out(rows["doc_id"])
                 counts = np.bincount(own.which[np.repeat(train, np.diff(own.first))], minlength=len(own.words)).astype(np.uint32)
-                ids, texts = np.zeros(len(tokens) + 1, dtype=np.uint32), rows["text"].filter(pa.array(train)).to_pylist()
+                texts = rows["text"].filter(pa.array(train)).to_pylist()
                 for i in range(0, len(texts), 200):
                     ids += np.bincount(np.concatenate(subwords.ids(texts[i : i + 200])), minlength=len(ids)).astype(np.uint32)
-                parts = [(-1, np.arange(len(ids), dtype=np.uint64), ids)] + [(int(s), own.words[own.slice == s], counts[own.slice == s]) for s in np.unique(own.slice)]
-                for s, words, n in parts:
-                    yield pa.record_batch([pa.array([s], pa.int32()), pa.array([block]), pa.array([words.tobytes()], pa.binary()), pa.array([n.tobytes()], pa.binary())], names=["slice", "block", "words", "counts"])
+                for s in np.unique(own.slice):
+                    yield row(int(s), own.words[own.slice == s], counts[own.slice == s])
+        for i in range(0, len(ids) if block is not None else 0, _ID_RANGE):
+            part = ids[i : i + _ID_RANGE]
+            yield row(-1 - i // _ID_RANGE, np.arange(i, i + len(part), dtype=np.uint64), part)
     return make
 
 
 def _totals(counted: pa.Table) -> pa.Table:
-    """Counts over all blocks, told to each block for its own words; sums of the slice stand in its first row."""
+    """Counts over all blocks, told to each block for its own words; sums of the slice stand in its first row.
+
+    A range of subword ids gets one row.
+    """
     lists = [np.frombuffer(b, dtype=np.uint64) for b in counted["words"].to_pylist()]
     words, which = np.unique(np.concatenate(lists), return_inverse=True)
     total = np.bincount(which, weights=np.concatenate([np.frombuffer(b, dtype=np.uint32) for b in counted["counts"].to_pylist()]), minlength=len(words))
     ends, n = np.cumsum([len(x) for x in lists])[:-1], len(lists)
     sums = ([int(x)] + [0] * (n - 1) for x in ((total > 0).sum(), total.sum()))
-    return pa.table({"block": counted["block"], "slice": counted["slice"], "totals": pa.array([x.tobytes() for x in np.split(total[which], ends)], pa.binary()), **dict(zip(("distinct_words", "n_words"), map(pa.array, sums)))})
+    told = pa.table({"block": counted["block"], "slice": counted["slice"], "totals": pa.array([x.tobytes() for x in np.split(total[which], ends)], pa.binary()), **dict(zip(("distinct_words", "n_words"), map(pa.array, sums)))})
+    return told if counted["slice"][0].as_py() >= 0 else told.slice(0, 1)
 
 
 def _scorer(slices: int, tokens: list[bytes], model: AttentionModel, distinct: int, n_train: int, n_ends: int):
@@ -235,8 +244,8 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1500, text: str
     counted.groupBy("slice").applyInArrow(_totals, "block long, slice int, totals binary, distinct_words long, n_words long").write.parquet(path)
     totals = spark.read.parquet(path)
 
-    vocabulary = totals.where("slice = -1").select("totals").first()
-    counts = np.frombuffer(vocabulary.totals) if vocabulary else np.zeros(len(tokens) + 1)
+    ranges = totals.where("slice < 0").orderBy(F.desc("slice")).select("totals").collect()
+    counts = np.concatenate([np.frombuffer(r.totals) for r in ranges]) if ranges else np.zeros(len(tokens) + 1)
     n_ends = int(counts[-1])
     distinct, n_words = totals.where("slice >= 0").agg(F.sum("distinct_words"), F.sum("n_words")).first()
     train = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 != 1, F.lit(False))

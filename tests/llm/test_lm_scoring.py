@@ -7,10 +7,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pollwise.llm.lm_scoring import AttentionModel, document_scores, score_texts
-from pollwise.llm.tokenizer_files import tokenizer_file
+from pollwise.llm.blocks import _packed
+from pollwise.llm.lm_scoring import AttentionModel, Subwords, _block_counts, _totals, document_scores, score_texts
+from pollwise.llm.tokenizer_files import read_ranks, tokenizer_file
 from tests.support import tables_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -50,3 +52,14 @@ def test_probabilities_sum_to_one_and_gradients_are_right():
         model.w[name][at] -= 2e-5
         assert (up - loss()) / 2e-5 == pytest.approx(g[at], rel=1e-3)
         model.w[name][at] += 1e-5
+
+
+def test_subword_counts_are_added_up_by_task_and_range():
+    tokens, texts = read_ranks(tokenizer_file(RANKS)), ["a b", "b the c"]
+    rows = pa.record_batch([pa.array([None, None], pa.int64()), pa.array(texts)], names=["doc_id", "text"])
+    counted = [b for b in _block_counts(1, tokens)(_packed([rows], n, 0) for n in range(3)) if b["slice"][0].as_py() < 0]
+    assert len({b["slice"][0].as_py() for b in counted}) == len(counted) > 40
+    totals = [_totals(pa.Table.from_batches([b, b])) for b in counted]
+    assert {t.num_rows for t in totals} == {1}
+    counts = np.concatenate([np.frombuffer(t["totals"][0].as_py()) for t in totals])
+    assert counts.tolist() == (6 * np.bincount(np.concatenate(Subwords(tokens).ids(texts)), minlength=len(tokens) + 1)).tolist()
