@@ -118,9 +118,14 @@ class CardParser(HTMLParser):
         return self.cards
 
 
+def _count(digits: str) -> int | None:
+    """A count; None for one that no 64-bit column can hold."""
+    return value if len(digits.lstrip("0")) < 20 and (value := int(digits)) < 1 << 63 else None
+
+
 def _decimal(text: str) -> int | None:
     cleaned = _SPACE_OR_COMMA.sub("", text)
-    return int(cleaned) if cleaned.isascii() and cleaned.isdigit() else None
+    return _count(cleaned) if cleaned.isascii() and cleaned.isdigit() else None
 
 
 def read_cards(html: str | None) -> tuple[str | None, list[tuple]]:
@@ -146,7 +151,7 @@ def read_cards(html: str | None) -> tuple[str | None, list[tuple]]:
             run = _FIRST_COUNT.search("".join(card.today))
             if run is not None:
                 digits = run.group(0).replace(",", "")
-                today = int(digits) if _DIGITS.fullmatch(digits) else None
+                today = _count(digits) if _DIGITS.fullmatch(digits) else None
         if card.href is None or stars is None or forks is None or today is None:
             malformed = True
             continue

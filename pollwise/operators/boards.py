@@ -100,7 +100,7 @@ def replace_slices(stored: DataFrame, card_rows: DataFrame) -> tuple[DataFrame,
     newest = newest_slice_cards(card_rows)
     replacing = newest.select(
         *SLICE, "repository_name", "sort_index",
-        F.col("star_num").cast("int").alias("repo_star"), F.col("repo_star_today").cast("int").alias("repo_star_today"),
+        F.col("star_num").try_cast("int").alias("repo_star"), F.col("repo_star_today").try_cast("int").alias("repo_star_today"),
     )
     replaced = replacing.select(*SLICE).distinct()
     kept = stored.join(replaced, SLICE, "left_anti").select(*replacing.columns)
@@ -141,7 +141,7 @@ def merge_stats(repos: DataFrame, stats: DataFrame) -> DataFrame:
     """Upsert trending statistics into the repository table.
 
     Stored rows keep their spelling, language and first day; stars and
-    forks take the latest card; the best rank is a minimum; the last day is
+    forks take the latest card (NULL if too large for the column); the best rank is a minimum; the last day is
     a maximum; the day counter adds only days after the stored last day, so
     merging the same cards twice changes nothing.
     """
@@ -159,8 +159,8 @@ def merge_stats(repos: DataFrame, stats: DataFrame) -> DataFrame:
     merged = {
         "name": F.when(is_stored, F.col("name")).otherwise(F.col("_first.repository_name")),
         "language": F.when(is_stored, F.col("language")).otherwise(F.col("_first.repo_language")),
-        "fork_num": F.when(has_cards, F.col("_latest.fork_num").cast("int")).otherwise(F.col("fork_num")),
-        "star_num": F.when(has_cards, F.col("_latest.star_num").cast("int")).otherwise(F.col("star_num")),
+        "fork_num": F.when(has_cards, F.col("_latest.fork_num").try_cast("int")).otherwise(F.col("fork_num")),
+        "star_num": F.when(has_cards, F.col("_latest.star_num").try_cast("int")).otherwise(F.col("star_num")),
         "first_in_trending": F.when(is_stored, F.col("first_in_trending")).otherwise(F.col("_min_date")),
         "top_in_trending": F.least(F.col("top_in_trending"), F.col("_best")),
         "last_in_trending": F.greatest(F.col("last_in_trending"), F.col("_max_date")),

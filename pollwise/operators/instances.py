@@ -76,8 +76,9 @@ def flatten_instances(pages: DataFrame) -> DataFrame:
 
 
 def page_flags(parsed_pages: DataFrame) -> DataFrame:
-    """Page-level checks without the instance list: adds ``_time_bad``.
+    """Page-level checks without the instance list: adds ``_listed`` and ``_time_bad``.
 
+    ``_listed`` is true when the page has a list, even an empty one.
     ``_time_bad`` is true when a usable page lists an instance whose valid
     stop time is missing, malformed or lacks an offset.
     """
@@ -89,7 +90,7 @@ def page_flags(parsed_pages: DataFrame) -> DataFrame:
         ),
         F.lit(False),
     )
-    return parsed_pages.withColumn("_time_bad", bad_time_on_page).drop("items")
+    return parsed_pages.withColumn("_listed", F.col("items").isNotNull()).withColumn("_time_bad", bad_time_on_page).drop("items")
 
 
 def poll_checks(parsed_pages: DataFrame) -> DataFrame:
@@ -99,9 +100,10 @@ def poll_checks(parsed_pages: DataFrame) -> DataFrame:
 def poll_checks_from_flags(pages: DataFrame) -> DataFrame:
     """One row per poll: its time and the first failing check (NULL when usable).
 
-    ``bad_time`` is reported separately as ``time_bad`` so callers can accept
+    A page without a list counts as missing. ``bad_time`` is reported separately as ``time_bad`` so callers can accept
     polls whose only fault is a stop time.
     """
+    listed = F.when(F.col("_listed"), F.col("page_index"))
     agg = pages.groupBy(*POLL).agg(
         F.min("fetched_at").alias("poll_time"),
         F.bool_or(~F.col("status_ok")).alias("_bad_status"),
@@ -110,9 +112,9 @@ def poll_checks_from_flags(pages: DataFrame) -> DataFrame:
         F.min(
             F.when(F.col("status_ok") & F.col("obj_ok") & ~F.col("code_ok"), F.struct("page_index", "payload_id", "msg"))
         ).alias("_first_failing"),
-        F.min("page_index").alias("_first_page"),
-        F.max("page_index").alias("_last_page"),
-        F.size(F.collect_set("page_index")).alias("_pages"),
+        F.min(listed).alias("_first_page"),
+        F.max(listed).alias("_last_page"),
+        F.size(F.collect_set(listed)).alias("_pages"),
         F.max("max_page").alias("_max_page"),
         F.bool_or("_time_bad").alias("time_bad"),
     )

@@ -77,7 +77,7 @@ def parse_details(payloads: DataFrame) -> DataFrame:
         P.http_ok("http_status").alias("_status_ok"),
         obj.alias("_obj"),
         (obj & P.has_key(F.col("_v"), "$.message")).alias("_message"),
-        F.when(is_repo, TM.is_iso_utc_seconds(pushed) & TM.is_iso_utc_seconds(created)).alias("_times_ok"),
+        F.when(is_repo, TM.iso_utc_epoch(pushed).isNotNull() & TM.iso_utc_epoch(created).isNotNull()).alias("_times_ok"),
         F.when(is_repo, P.get(F.col("_v"), "$.forks_count", "bigint")).alias("fork_num"),
         F.when(is_repo, P.get(F.col("_v"), "$.stargazers_count", "bigint")).alias("star_num"),
         F.when(is_repo, P.get(F.col("_v"), "$.license.name", "string")).alias("license"),
@@ -137,7 +137,7 @@ def apply_details(repos: DataFrame, updates: DataFrame) -> DataFrame:
         if c in DETAIL_COLUMNS:
             new = F.col(f"_new.{c}")
             if c in ("fork_num", "star_num"):
-                new = new.cast("int")
+                new = new.try_cast("int")
             out.append(F.when(matched, new).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
@@ -187,7 +187,7 @@ def apply_refresh(repos: DataFrame, changes: DataFrame) -> DataFrame:
         if c in DETAIL_COLUMNS:
             new = F.col(f"_new.{c}")
             if c in ("fork_num", "star_num"):
-                new = new.cast("int")
+                new = new.try_cast("int")
             out.append(F.when(matched, new).otherwise(F.col(c)).alias(c))
         elif c == "delete_time":
             out.append(F.coalesce("_deleted_at", "delete_time").alias(c))

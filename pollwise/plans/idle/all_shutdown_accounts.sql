@@ -30,7 +30,7 @@ WITH pages AS (
     SELECT account_id, poll_id, timezone('UTC', min(fetched_at)) AS poll_time,
            bool_or(NOT status_ok) AS bad_status, bool_or(NOT obj_ok) AS bad_json, bool_or(NOT code_ok) AS bad_code,
            arg_min(msg, (page_index, payload_id)) FILTER (WHERE status_ok AND obj_ok AND NOT code_ok) AS message,
-           CAST(list_sort(list_distinct(list(page_index))) AS BIGINT[]) AS pages, max(max_page) AS max_page
+           coalesce(CAST(list_sort(list_distinct(list(page_index) FILTER (WHERE items IS NOT NULL))) AS BIGINT[]), []) AS pages, max(max_page) AS max_page
     FROM pages2 GROUP BY 1, 2
 ), time_bad AS (
     SELECT account_id, poll_id, bool_or(NOT time_ok) AS time_bad FROM inst3 GROUP BY 1, 2

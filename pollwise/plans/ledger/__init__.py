@@ -23,6 +23,13 @@ from pollwise.sources import sinks
 from pollwise.sources.tables import read_table
 
 
+#: Appended rows of all runs; run ids stay text, also where they look like numbers.
+APPENDED_SCHEMA = (
+    "id bigint, account_id bigint, appid string, game_name string, playtime bigint, playtime_windows bigint, playtime_mac bigint, "
+    "playtime_linux bigint, rtime_last_played bigint, create_time timestamp, update_time timestamp, run_id string"
+)
+
+
 def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "library_payloads")
 
@@ -126,9 +133,9 @@ def ledger_run(spark: SparkSession,
     payloads = _payloads(spark, tables_dir)
     ledger = _ledger(spark, tables_dir)
     appended_path = f"{out}/ledger_appended"
-    earlier = sinks.read_if_present(spark, appended_path)
+    earlier = sinks.read_if_present(spark, appended_path, APPENDED_SCHEMA)
     if earlier is not None:
-        earlier = earlier.filter(F.col("run_id").cast("string") != rid).select(*L.LEDGER_ROW_COLUMNS)
+        earlier = earlier.filter(F.col("run_id") != rid).select(*L.LEDGER_ROW_COLUMNS)
         ledger = ledger.select(*L.LEDGER_ROW_COLUMNS).unionByName(earlier)
 
     with sinks.reused(LIB.judge_owned_games(payloads)) as judged:

@@ -86,7 +86,7 @@ class TrendingStream:
         )
         replacing = newest.join(newer.select(*B.SLICE, "page_id"), B.SLICE + ["page_id"], "left_semi").select(
             *B.SLICE, "repository_name", "sort_index",
-            F.col("star_num").cast("int").alias("repo_star"), F.col("repo_star_today").cast("int").alias("repo_star_today"),
+            F.col("star_num").try_cast("int").alias("repo_star"), F.col("repo_star_today").try_cast("int").alias("repo_star_today"),
         )
         sinks.replace_slices(self.stored_ranks.select(*RANK_COLUMNS), replacing.select(*RANK_COLUMNS), self.rank_store, B.SLICE)
         kept = applied.join(newer, B.SLICE, "left_anti").unionByName(newer)

@@ -26,7 +26,7 @@ REJECT_SCHEMA = "account_id bigint, poll_id bigint, reason string, message strin
 
 PAGE_SCHEMA = (
     "payload_id bigint, account_id bigint, poll_id bigint, page_index int, fetched_at timestamp, status_ok boolean, "
-    "obj_ok boolean, code_ok boolean, msg string, max_page bigint, _time_bad boolean"
+    "obj_ok boolean, code_ok boolean, msg string, max_page bigint, _listed boolean, _time_bad boolean"
 )
 INSTANCE_SCHEMA = (
     "payload_id bigint, account_id bigint, poll_id bigint, page_index int, pos int, uuid string, status string, "
