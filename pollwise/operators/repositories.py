@@ -54,12 +54,12 @@ def decode_readme(content: F.Column) -> F.Column:
 
 
 def parse_details(payloads: DataFrame) -> DataFrame:
-    """Every metadata response with its paired README and a reject ``reason``.
+    """Every metadata response with its paired README and a reject ``reason``."""
+    return pair_responses(parse_responses(payloads))
 
-    Metadata and README rows are parsed where they are read, then one window
-    per name (ordered by fetch time and id) pairs each metadata row with the
-    next row when that row is a README; bodies are never joined back.
-    """
+
+def parse_responses(payloads: DataFrame) -> DataFrame:
+    """Typed fields of every metadata and README response; bodies are read once and left behind."""
     rows = payloads.filter(F.col("kind").isin("repo", "readme"))
     v = P.parse("body")
     parsed = rows.select(
@@ -71,7 +71,7 @@ def parse_details(payloads: DataFrame) -> DataFrame:
     content = F.when(~is_repo & obj, P.get_string(F.col("_v"), "$.content"))
     pushed = P.get_string(F.col("_v"), "$.pushed_at")
     created = P.get_string(F.col("_v"), "$.created_at")
-    fields = parsed.select(
+    return parsed.select(
         "payload_id", "kind", "repo_name", "fetched_at",
         name_key(F.col("repo_name")).alias("_key"),
         P.http_ok("http_status").alias("_status_ok"),
@@ -88,6 +88,14 @@ def parse_details(payloads: DataFrame) -> DataFrame:
         content.isNotNull().alias("_has_content"),
         decode_readme(content).alias("_readme"),
     )
+
+
+def pair_responses(fields: DataFrame) -> DataFrame:
+    """Metadata responses with the README that follows them, from ``parse_responses``.
+
+    One window per name, ordered by fetch time and id, pairs each metadata row
+    with the next row when that is a README.
+    """
     w = Window.partitionBy("_key").orderBy("fetched_at", "payload_id")
     nxt = F.lead(F.struct("kind", "_status_ok", "_has_content", "_readme")).over(w)
     paired = fields.withColumn("_next", nxt).filter(F.col("kind") == "repo")
@@ -156,6 +164,11 @@ def deletion_marks(payloads: DataFrame) -> DataFrame:
     )
 
 
+def marks_of(details: DataFrame) -> DataFrame:
+    """``deletion_marks`` of responses that ``parse_details`` has read already."""
+    return details.filter("_message").groupBy(name_key(F.col("name")).alias("_key")).agg(F.unix_seconds(F.max("fetched_at")).alias("_deleted_at"))
+
+
 def mark_deleted(repos: DataFrame, marks: DataFrame) -> DataFrame:
     """Soft delete: the latest marking time replaces ``delete_time``; nothing is removed."""
     joined = repos.withColumn("_key", name_key(F.col("name"))).join(marks, "_key", "left")

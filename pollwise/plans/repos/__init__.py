@@ -107,10 +107,9 @@ def next_repositories(spark: SparkSession, tables_dir: str, details: DataFrame |
     table, so they are reduced per name, combined, and joined to the stored
     table once.
     """
-    payloads = read_table(spark, tables_dir, "repo_payloads")
-    details = details if details is not None else RP.parse_details(payloads)
+    details = details if details is not None else _details(spark, tables_dir)
     texts = RP.completion_texts(read_table(spark, tables_dir, "summary_replies"))
-    changes = RP.refresh_updates(RP.detail_updates(details), RP.deletion_marks(payloads), texts)
+    changes = RP.refresh_updates(RP.detail_updates(details), RP.marks_of(details), texts)
     return RP.apply_refresh(_repos(spark, tables_dir), changes)
 
 
