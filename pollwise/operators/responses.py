@@ -23,6 +23,15 @@ SOURCES = {
 }
 
 
+def landed(source: str, rows: DataFrame) -> DataFrame:
+    """One source's responses as they landed: source, id, fetched_at, http_status, body."""
+    id_col, at_col = SOURCES.get(source, ("page_id", "fetched_at"))
+    body = "html" if source == "board_pages" else "body"
+    return rows.select(
+        F.lit(source).alias("source"), F.col(id_col).alias("id"), F.col(at_col).alias("fetched_at"), "http_status", F.col(body).alias("body")
+    )
+
+
 def classify(source: str, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Label one source's responses; returns (source, id, label, message, at, *keep)."""
     id_col, at_col = SOURCES[source]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pollwise.operators import responses as RS
 from pollwise.plans import query
+from pollwise.sources.landing import RESPONSE_TABLES
 from pollwise.sources.tables import read_table
 
 
@@ -19,6 +22,13 @@ def classify_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _labels(spark, tables_dir).drop("at")
 
 
+@query
+def landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed response of every service, with its body as received."""
+    tables = [RS.landed(name, read_table(spark, tables_dir, name)) for name in RESPONSE_TABLES]
+    return reduce(DataFrame.unionByName, tables)
+
+
 @query
 def payload_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ok / missing / error counts and error rate per source."""

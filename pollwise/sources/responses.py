@@ -10,12 +10,14 @@ from pyspark.sql import types as T
 RESPONSES_SCHEMA = "kind string, key string, page_index int, observed_at timestamp, http_status int, body string"
 
 
-def read_responses(spark: SparkSession, path: str, kind: str, fmt: str = "text") -> DataFrame:
+def read_responses(spark: SparkSession, path: str, kind: str, fmt: str = "text", http_status: int | None = 200) -> DataFrame:
     """Raw response files (one body per file) as rows of ``RESPONSES_SCHEMA``.
 
     ``fmt="text"`` reads each file whole (HTML or JSON bodies), keyed by the
-    file path and timed by the file's modification time; ``fmt="parquet"``
-    reads landed tables that already follow the schema.
+    file path and timed by the file's modification time. Such files hold no
+    status; pollers keep bodies of successful responses, so they get
+    ``http_status``. ``fmt="parquet"`` reads landed tables that already follow
+    the schema.
     """
     if fmt == "parquet":
         return spark.read.schema(RESPONSES_SCHEMA).parquet(path)
@@ -25,7 +27,7 @@ def read_responses(spark: SparkSession, path: str, kind: str, fmt: str = "text")
         F.col("_metadata.file_path").alias("key"),
         F.lit(1).alias("page_index"),
         F.col("_metadata.file_modification_time").alias("observed_at"),
-        F.lit(None).cast("int").alias("http_status"),
+        F.lit(http_status).cast("int").alias("http_status"),
         F.col("value").alias("body"),
     )
 

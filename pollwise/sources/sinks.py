@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -52,7 +53,7 @@ def read_back(spark: SparkSession, path: str, columns: list[str] | tuple[str, ..
     return spark.read.parquet(path).select(*columns)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
     """The parquet table at ``path``, or None when nothing was written there yet."""
     try:
         reader = spark.read.schema(schema) if schema else spark.read

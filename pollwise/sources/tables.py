@@ -76,9 +76,10 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan one table of ``tables_dir`` with its declared schema.
 
-    Projection and filters applied by callers reach the parquet scan.
+    Projection and filters applied by callers reach the parquet scan. Columns
+    that only name a table's partitions are left out.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)).select(*SCHEMAS[name].names)
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
