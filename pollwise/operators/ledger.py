@@ -128,12 +128,13 @@ def stamp(rows: DataFrame, as_of_col) -> DataFrame:
     return rows.withColumn("create_time", as_of_col).withColumn("update_time", as_of_col)
 
 
-def backfill(snapshots: DataFrame, totals: DataFrame) -> DataFrame:
+def backfill(snapshots: DataFrame, totals: DataFrame, order: str = "snapshot_at") -> DataFrame:
     """Rows that one run per snapshot would append, in one pass.
 
     ``snapshots`` holds (account_id, appid, snapshot_at, game_name, counters,
     rtime_last_played), one row per game and snapshot; ``totals`` is the
-    ledger state before the first snapshot.  Per game, in snapshot order:
+    ledger state before the first snapshot.  Per game, in the order of the
+    column ``order``, which the result keeps:
 
     * the recorded last-played time before a run is the greatest time of the
       stored ledger and of every earlier snapshot (a snapshot that did not
@@ -150,8 +151,8 @@ def backfill(snapshots: DataFrame, totals: DataFrame) -> DataFrame:
     over games and a hot account or game id never becomes one task.
     """
     joined = join_totals(snapshots, totals)
-    w_prev = Window.partitionBy(*KEY).orderBy("snapshot_at").rowsBetween(Window.unboundedPreceding, -1)
-    w_first = Window.partitionBy(*KEY).orderBy("snapshot_at")
+    w_prev = Window.partitionBy(*KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    w_first = Window.partitionBy(*KEY).orderBy(order)
     marked = joined.withColumn(
         "_recorded", F.greatest(F.col("max_rtime_last_played"), F.max("rtime_last_played").over(w_prev))
     ).withColumn("_first", F.row_number().over(w_first) == 1)
@@ -161,7 +162,7 @@ def backfill(snapshots: DataFrame, totals: DataFrame) -> DataFrame:
     for c, d in zip(COUNTERS, DELTAS):
         prior = F.coalesce(F.last(F.col(c), ignorenulls=True).over(w_prev), F.col(f"_sum_{d}"))
         deltas.append(F.coalesce(F.col(c) - prior, F.col(c)).alias(d))
-    return emitted.select(*KEY, "snapshot_at", "game_name", *deltas, "rtime_last_played")
+    return emitted.select(*KEY, *dict.fromkeys((order, "snapshot_at")), "game_name", *deltas, "rtime_last_played")
 
 
 def contract_violations(ledger: DataFrame) -> DataFrame:

@@ -193,6 +193,21 @@ def flatten_recent_games(payloads: DataFrame) -> DataFrame:
     )
 
 
+def daily_choices(judged: DataFrame) -> DataFrame:
+    """For each landing day, the responses that a run at its end would apply: ``payload_id, account_id, run_date``.
+
+    An account takes part in a day's run if its newest valid response of all
+    that had landed by then landed on that day. Only ids and times are shuffled.
+    """
+    valid = judged.filter(F.col("reason").isNull())
+    newest = F.struct("fetched_at", "payload_id")
+    days = valid.groupBy("account_id", F.to_date("landed_at").alias("run_date")).agg(F.max(newest).alias("_newest"))
+    before = Window.partitionBy("account_id").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.withColumn("_known", F.max("_newest").over(before))
+    chosen = known.filter(F.col("_known").isNull() | (F.col("_newest") > F.col("_known")))
+    return chosen.select(F.col("_newest.payload_id").alias("payload_id"), "account_id", "run_date")
+
+
 def snapshot_times(payloads: DataFrame) -> DataFrame:
     """Distinct valid responses per account with the previous one's fetch time.
 
