@@ -111,3 +111,13 @@ def approx_distinct_trending(ranks: DataFrame) -> DataFrame:
     rows = _keyed(ranks).select(*BOARD, F.trunc("date", "month").alias("month"), "repository_key")
     est = sketches.distinct_estimate(rows, [*BOARD, "month"], "repository_key")
     return est.select(*BOARD, "month", F.col("estimate").alias("distinct_repositories"), "listings")
+
+
+def star_history(counts: DataFrame) -> DataFrame:
+    """Star counts seen at any time (name, at, star_num) as one curve per lower-cased name: each day's last count.
+
+    Of counts seen at the same time, the greatest one stands.
+    """
+    known = counts.filter(F.col("star_num").isNotNull())
+    last = known.groupBy(F.lower("name").alias("name"), F.to_date("at").alias("date")).agg(F.max(F.struct("at", "star_num")).alias("_last"))
+    return last.select("name", "date", F.col("_last.star_num").alias("star_num"))

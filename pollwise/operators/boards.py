@@ -91,17 +91,21 @@ def newest_slice_cards(card_rows: DataFrame) -> DataFrame:
     return keyed.join(chosen, SLICE + ["page_id"], "left_semi")
 
 
+def replacing_rows(card_rows: DataFrame) -> DataFrame:
+    """Rank rows of each slice's newest accepted page."""
+    return newest_slice_cards(card_rows).select(
+        *SLICE, "repository_name", "sort_index",
+        F.col("star_num").try_cast("int").alias("repo_star"), F.col("repo_star_today").try_cast("int").alias("repo_star_today"),
+    )
+
+
 def replace_slices(stored: DataFrame, card_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Next daily ranks and the replacing rows.
 
     Every slice with an accepted page loses all stored rows and takes that
     page's cards; other slices are untouched.
     """
-    newest = newest_slice_cards(card_rows)
-    replacing = newest.select(
-        *SLICE, "repository_name", "sort_index",
-        F.col("star_num").try_cast("int").alias("repo_star"), F.col("repo_star_today").try_cast("int").alias("repo_star_today"),
-    )
+    replacing = replacing_rows(card_rows)
     replaced = replacing.select(*SLICE).distinct()
     kept = stored.join(replaced, SLICE, "left_anti").select(*replacing.columns)
     return kept.unionByName(replacing), replacing
@@ -224,6 +228,43 @@ def board_grid(spark, spoken_languages: list[str], languages: list[str]) -> Data
     )
 
 
+#: Languages that lead the polling order; the others follow by name.
+LEADING_LANGUAGES = ("any", "javascript", "typescript", "java", "go", "python")
+
+
+def _in_order(values, leading: tuple[str, ...]):
+    """A set of names as an array: the leading ones first, in their order, then the rest by code point."""
+    front = F.filter(F.array(*[F.lit(x) for x in leading]), lambda x: F.array_contains(values, x))
+    return F.concat(front, F.array_sort(F.array_except(values, front)))
+
+
+def grid_coverage(pages: DataFrame, ranks: DataFrame, card_rows: DataFrame, base: str = BOARD_BASE_URL) -> DataFrame:
+    """Every spoken language with every language on every day, with its landed pages and its ranks.
+
+    The names and the span of days come from one aggregate, whose single row
+    unfolds into the grid. ``ranks`` are the stored ones; a slice with an
+    accepted page counts that page's cards instead.
+    """
+    fetched = pages.select("spoken_language", F.col("board_language").alias("language"), F.to_date("fetched_at").alias("date"))
+    seen = fetched.unionByName(ranks.select(*SLICE)).agg(
+        F.collect_set("spoken_language").alias("_spoken"), F.collect_set("language").alias("_languages"), F.min("date").alias("_from"), F.max("date").alias("_to")
+    )
+    spoken = seen.select("_languages", "_from", "_to", F.posexplode(_in_order(F.col("_spoken"), ("any",))).alias("_i", "spoken_language"))
+    languages = _in_order(F.col("_languages"), LEADING_LANGUAGES)
+    pairs = spoken.select("*", F.posexplode(languages).alias("_j", "language")).select(
+        (F.col("_i") * F.size("_languages") + F.col("_j") + 1).cast("int").alias("board_seq"), "spoken_language", "language", "_from", "_to"
+    )
+    days = pairs.repartition("spoken_language", "language").withColumn("date", F.explode(F.sequence("_from", "_to")))
+    polled = fetched.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("pages"))
+    stored = ranks.groupBy(*SLICE).agg(F.count(F.lit(1)).alias("_stored"))
+    replaced = newest_slice_cards(card_rows).groupBy(*SLICE).agg(F.count(F.lit(1)).alias("_new"))
+    counts = polled.join(stored, SLICE, "full_outer").join(replaced, SLICE, "full_outer")
+    return days.join(counts, SLICE, "left").select(
+        "board_seq", *SLICE, board_url(F.col("spoken_language"), F.col("language"), base).alias("url"),
+        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"), F.coalesce("_new", "_stored", F.lit(0)).cast("bigint").alias("ranks"),
+    )
+
+
 def board_requests(boards: DataFrame, base: str = BOARD_BASE_URL) -> DataFrame:
     """Distinct boards with their fetch address, numbered in (spoken, language) order.
 

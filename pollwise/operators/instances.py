@@ -257,6 +257,57 @@ def status_changes(instances: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def idle_history(instances: DataFrame, checks: DataFrame) -> DataFrame:
+    """Every period in which an instance stayed stopped across successive usable polls that list it.
+
+    A period ends when the status changes, or when a new stop time shows that
+    the instance ran in between. Polls that report no stop time keep the one
+    known before.
+    """
+    usable = checks.filter(F.col("reason").isNull()).select(*POLL, "poll_time")
+    listed = instances.filter(F.col("uuid").isNotNull()).join(usable, POLL).groupBy("account_id", "uuid", "poll_time", "poll_id").agg(
+        F.max_by(F.struct("status", "stop_time"), F.struct("page_index", "pos", "payload_id")).alias("_i")
+    )
+    order = ["poll_time", "poll_id"]
+    w = Window.partitionBy("account_id", "uuid").orderBy(*order)
+    stopped = F.col("_i.status").eqNullSafe("shutdown")
+    runs = (
+        listed.withColumn("_stopped", stopped).withColumn("_stop", F.col("_i.stop_time"))
+        .withColumn("_next", F.lead("poll_time").over(w))
+        .withColumn("_turn", (~F.col("_stopped").eqNullSafe(F.lag("_stopped").over(w))).cast("int"))
+        .withColumn("_run", F.sum("_turn").over(w))
+    )
+    earlier = Window.partitionBy("account_id", "uuid", "_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ran_between = F.coalesce(F.col("_stop") != F.last("_stop", ignorenulls=True).over(earlier), F.lit(False)).cast("int")
+    periods = runs.filter("_stopped").withColumn("_new", F.greatest(F.col("_turn"), ran_between)).withColumn("_period", F.sum("_new").over(w))
+    found = periods.groupBy("account_id", "uuid", "_period").agg(
+        F.min(F.struct("poll_time", "poll_id")).alias("_first"), F.max(F.struct("poll_time", "poll_id", "_next")).alias("_last"),
+        F.max("_stop").alias("stop_time"), F.count(F.lit(1)).alias("polls"),
+    )
+    first_seen, last_seen = F.col("_first.poll_time"), F.col("_last.poll_time")
+    idle = F.floor((F.unix_micros(last_seen) - F.unix_micros(F.coalesce("stop_time", first_seen))) / F.lit(1_000_000))
+    return found.select(
+        "account_id", "uuid", F.col("_first.poll_id").alias("first_poll_id"), "stop_time", first_seen.alias("first_seen"),
+        last_seen.alias("last_seen"), "polls", idle.alias("idle_seconds"), F.col("_last._next").alias("ended_by"),
+    )
+
+
+def idle_targets(instances: DataFrame, checks: DataFrame, limits: tuple[int, ...]) -> DataFrame:
+    """The instance that each usable poll would have picked under each idle limit, in days.
+
+    The longest-stopped instance of a poll is the same for every limit; a limit
+    only decides whether it has been idle long enough.
+    """
+    usable = checks.filter(F.col("reason").isNull() & ~F.col("time_bad")).select(*POLL, "poll_time")
+    per_poll = instances.join(usable, POLL).groupBy(*POLL, "poll_time").agg(
+        F.bool_and(F.col("status").eqNullSafe("shutdown")).alias("_all"),
+        F.min(F.when(F.col("stop_time").isNotNull(), F.struct("stop_time", "page_index", "pos", "uuid"))).alias("_t"),
+    )
+    judged = per_poll.filter("_all AND _t IS NOT NULL").withColumn("idle_days", F.explode(F.array(*[F.lit(n) for n in limits])))
+    cutoff = F.timestamp_micros(F.unix_micros("poll_time") - F.col("idle_days") * F.lit(86_400_000_000))
+    return judged.filter(F.col("_t.stop_time") < cutoff).select(*POLL, "idle_days", "poll_time", "_t.uuid", "_t.stop_time")
+
+
 def idle_durations(accepted: DataFrame, as_of: dt.datetime) -> DataFrame:
     micros = F.unix_micros(TM.ts_literal(as_of)) - F.unix_micros(F.col("stop_time"))
     return accepted.filter(F.col("stop_time").isNotNull()).select(

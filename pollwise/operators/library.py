@@ -208,6 +208,21 @@ def daily_choices(judged: DataFrame) -> DataFrame:
     return chosen.select(F.col("_newest.payload_id").alias("payload_id"), "account_id", "run_date")
 
 
+def snapshot_history(payloads: DataFrame) -> DataFrame:
+    """Every game of every distinct valid response, which are numbered per account by fetch time.
+
+    Responses with equal fetch times count once, as the one with the greatest
+    id. They are numbered by their ids and times alone, before games unfold.
+    """
+    valid = valid_owned_games(payloads)
+    newest = valid.groupBy("account_id", "fetched_at").agg(F.max("payload_id").alias("payload_id"))
+    numbered = newest.select("payload_id", F.row_number().over(Window.partitionBy("account_id").orderBy("fetched_at")).alias("snapshot_no"))
+    games = dedupe_games(explode_games(valid), ["payload_id", "appid"]).drop("img_icon_url")
+    return games.join(numbered, "payload_id").select(
+        "account_id", "appid", "snapshot_no", "snapshot_at", "payload_id", "game_name", *COUNTERS, "rtime_last_played"
+    )
+
+
 def snapshot_times(payloads: DataFrame) -> DataFrame:
     """Distinct valid responses per account with the previous one's fetch time.
 

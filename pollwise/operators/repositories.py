@@ -169,6 +169,32 @@ def marks_of(details: DataFrame) -> DataFrame:
     return details.filter("_message").groupBy(name_key(F.col("name")).alias("_key")).agg(F.unix_seconds(F.max("fetched_at")).alias("_deleted_at"))
 
 
+VERSION_CONTENT = ("license", "readme", "about", "about_link")
+
+
+def versions(details: DataFrame) -> DataFrame:
+    """Every version of each repository's details with the time it held.
+
+    ``details`` comes from ``parse_details``. Usable updates and marks of
+    deletion follow each other by fetch time; a version lasts as long as its
+    content stays the same. Contents are compared by digest, so texts are not
+    kept in the windows.
+    """
+    key = name_key(F.col("name"))
+    observed = details.filter(F.col("_message") | F.col("reason").isNull())
+    content = F.to_json(F.struct(*VERSION_CONTENT))
+    digest = F.when(F.col("_message"), "deleted").otherwise(F.sha2(content, 256))
+    steps = observed.select("payload_id", key.alias("name"), "fetched_at", F.col("_message").alias("deleted"), digest.alias("_digest"))
+    w = Window.partitionBy("name").orderBy("fetched_at", "payload_id")
+    changed = steps.withColumn("_before", F.lag("_digest").over(w)).filter(~F.col("_digest").eqNullSafe(F.col("_before")))
+    numbered = changed.select(
+        "payload_id", "name", F.row_number().over(w).alias("version_no"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(w).alias("valid_to"), "deleted",
+    )
+    texts = observed.select("payload_id", *[F.when(~F.col("_message"), F.col(c)).alias(c) for c in VERSION_CONTENT])
+    return numbered.join(texts, "payload_id").drop("payload_id")
+
+
 def mark_deleted(repos: DataFrame, marks: DataFrame) -> DataFrame:
     """Soft delete: the latest marking time replaces ``delete_time``; nothing is removed."""
     joined = repos.withColumn("_key", name_key(F.col("name"))).join(marks, "_key", "left")

@@ -126,3 +126,17 @@ def idle_duration_report(spark: SparkSession, tables_dir: str, as_of: dt.datetim
     """Whole days each stopped instance of a usable latest poll has been idle."""
     listing = _Listing(spark, tables_dir, as_of)
     return I.idle_durations(listing.accepted, listing.as_of)
+
+
+@query
+def instance_idle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period an instance stayed stopped, and how long that lasted."""
+    pages = I.parse_pages(read_table(spark, tables_dir, "instance_payloads"))
+    return I.idle_history(I.explode_instances(pages), I.poll_checks(pages))
+
+
+@query
+def idle_policy_backtest(spark: SparkSession, tables_dir: str, limits: tuple[int, ...] = (4, 7)) -> DataFrame:
+    """The power-on that each past poll would have led to under each idle limit."""
+    pages = I.parse_pages(read_table(spark, tables_dir, "instance_payloads"))
+    return I.idle_targets(I.explode_instances(pages), I.poll_checks(pages), limits)

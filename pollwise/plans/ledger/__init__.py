@@ -207,6 +207,12 @@ def library_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.library_diff(_distinct_games(payloads), LIB.snapshot_times(payloads))
 
 
+@query
+def ledger_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counters of every account's games in each of its distinct library responses."""
+    return LIB.snapshot_history(_payloads(spark, tables_dir))
+
+
 @query
 def game_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Game ids seen under several names in the ledger or landed responses."""

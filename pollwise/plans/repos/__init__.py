@@ -53,6 +53,12 @@ def parse_repo_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.detail_updates(_details(spark, tables_dir))
 
 
+@query
+def repository_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each repository's details, deletions included, with the time it held."""
+    return RP.versions(_details(spark, tables_dir))
+
+
 @query
 def repo_detail_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metadata responses that yield no detail update, with the reason."""

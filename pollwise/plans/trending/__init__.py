@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pollwise.operators import board_reports as BR
 from pollwise.operators import boards as B
+from pollwise.operators import repositories as RP
 from pollwise.operators.repositories import REPOSITORY_COLUMNS
 from pollwise.plans import query
 from pollwise.session import run_folder
@@ -145,6 +146,22 @@ def approx_distinct_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return BR.approx_distinct_trending(_ranks(spark, tables_dir))
 
 
+@query
+def board_grid_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polling grid of all boards, known or not yet polled, with each day's landed pages and ranks."""
+    pages = read_table(spark, tables_dir, "board_pages")
+    return B.grid_coverage(pages, _ranks(spark, tables_dir), B.cards(B.parse_pages(pages)))
+
+
+@query
+def repository_star_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each repository's last known stars per day, from ranks, board pages and detail responses."""
+    ranks = _ranks(spark, tables_dir).select(F.col("repository_name").alias("name"), F.col("date").cast("timestamp").alias("at"), F.col("repo_star").cast("bigint").alias("star_num"))
+    cards = B.cards(_parsed(spark, tables_dir)).select(F.col("repository_name").alias("name"), F.col("fetched_at").alias("at"), "star_num")
+    details = RP.detail_updates(RP.parse_details(read_table(spark, tables_dir, "repo_payloads")))
+    return BR.star_history(ranks.unionByName(cards).unionByName(details.select("name", F.col("fetched_at").alias("at"), "star_num")))
+
+
 @query
 def board_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address to fetch for every board seen in the stored ranks or landed pages.

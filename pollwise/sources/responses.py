@@ -33,7 +33,8 @@ def read_responses(spark: SparkSession, path: str, kind: str, fmt: str = "text",
 
 
 def ensure_table(
-    spark: SparkSession, name: str, schema: T.StructType, location: str, defaults: dict[str, str] | None = None
+    spark: SparkSession, name: str, schema: T.StructType, location: str, defaults: dict[str, str] | None = None,
+    partition_by: list[str] | None = None,
 ) -> None:
     """Create a parquet table at ``location`` if absent, with column defaults.
 
@@ -45,7 +46,8 @@ def ensure_table(
         f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {defaults[f.name]}" if f.name in defaults else "")
         for f in schema.fields
     )
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+    split = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {split} LOCATION '{location}'")
 
 
 def conform_types(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None) -> DataFrame:
