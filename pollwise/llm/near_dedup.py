@@ -33,6 +33,8 @@ from pollwise.session import run_folder
 HASHES, DEPTH, TREES, NEIGHBOURS = 128, 8, 16, 24
 #: Branches that lead to a node compared completely; members of a small node and of a tile.
 LEVEL, SMALL, TILE = 4, 64, 2048
+#: Bytes of text read at a time, and words hashed at a time.
+_SHARE, _STRETCH = 1 << 20, 1 << 16
 _MEMBER = np.dtype([("node", "i8"), ("group", "i8"), ("id", "i8"), ("sketch", "u8", HASHES // 32)])
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,15 +45,37 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Sorted distinct 64-bit hashes of every text's runs of ``width`` words; a shorter text is one run."""
-    data, begins = rolling.joined(texts)
-    starts, ends = rolling.word_bounds(data)
-    hashes = rolling.word_hashes(data, starts, ends, lower=True)
-    first = np.searchsorted(starts, begins)
-    runs = rolling.window_hashes(hashes, width)
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        yield np.unique(runs[a : b - width + 1] if b - a >= width else rolling.window_hashes(hashes[a:b], max(1, b - a)))
+def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words, from word hashes, a stretch at a time."""
+    out = np.empty(max(0, len(hashes) - width + 1), dtype=np.uint64)
+    for i in range(0, len(out), _STRETCH):
+        out[i : i + _STRETCH] = rolling.window_hashes(hashes[i : i + _STRETCH + width - 1], width)
+    return out
+
+
+def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+    """Sorted distinct 64-bit hashes of every text's runs of ``width`` words; a shorter text is one run.
+
+    Texts are read in portions, so memory grows with the longest text, not with all of them.
+    """
+    step = max(1, int(len(texts) * min(1, _SHARE / max(1, texts.nbytes))))
+    for i in range(0, len(texts), step):
+        data, begins = rolling.joined(texts[i : i + step])
+        starts, ends = rolling.word_bounds(data)
+        hashes = rolling.word_hashes(data, starts, ends, lower=True)
+        first = np.searchsorted(starts, begins)
+        del data, starts, ends
+        runs = _runs(hashes, width)
+        for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+            yield np.unique(runs[a : b - width + 1] if b - a >= width else rolling.window_hashes(hashes[a:b], max(1, b - a)))
+
+
+def minwise_hashes(own: np.ndarray) -> np.ndarray:
+    """The upper half of the least value of every hash function over a set."""
+    least = np.full(HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for i in range(0, len(own), 4096):
+        np.minimum(least, (own[i : i + 4096, None] * _FACTORS).min(axis=0), out=least)
+    return (least >> np.uint64(32)).astype(np.uint32)
 
 
 def _signatures(width: int):
@@ -63,7 +87,7 @@ def _signatures(width: int):
                 for own in shingle_sets(docs["text"], width):
                     sizes.append(len(own))
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-                    minwise.append(((own[:, None] * _FACTORS).min(axis=0) >> np.uint64(32)).astype(np.uint32).tobytes() if len(own) else None)
+                    minwise.append(minwise_hashes(own).tobytes() if len(own) else None)
                 n = len(sizes)
                 yield pa.record_batch(
                     [pa.array([block] * n, pa.int64()), pa.array(range(n), pa.int32()), docs["doc_id"].combine_chunks(), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(minwise, pa.binary())],

@@ -22,8 +22,8 @@ from pollwise.llm.rolling import joined
 #: Filter width and step, bytes of a cell, and cells of a chunk (the last is shared with the next chunk).
 WIDTH, STEP, CELL, CHUNK = 8, 2, 128, 4
 EMBEDDED, FILTERS, HIDDEN = 6, 24, 16
-#: Bytes of text scored at a time.
-_SHARE = 1 << 20
+#: Bytes of text scored at a time, and cells that the filters slide over at a time.
+_SHARE, _CELLS = 1 << 20, 1024
 
 
 class Layout:
@@ -54,15 +54,23 @@ class QualityNet:
         scale = {"bytes": 1.0, "filters": 0.2, "dense": 0.25, "out": 0.3}
         self.w = {k: (rng.normal(size=s) * scale.get(k, 0)).astype(np.float32) for k, s in shapes.items()}
 
-    def _answers(self, x: Layout) -> np.ndarray:
+    def _answers(self, data: np.ndarray) -> np.ndarray:
         """Filter answers at every step, by cell."""
-        n = (len(x.bytes) - WIDTH) // STEP
+        n = (len(data) - WIDTH) // STEP
         table = np.einsum("be,oef->obf", self.w["bytes"], self.w["filters"])
-        out = np.take(table[0], x.bytes[0 : n * STEP : STEP], axis=0)
+        out = np.take(table[0], data[0 : n * STEP : STEP], axis=0)
         for o in range(1, WIDTH):
-            out += np.take(table[o], x.bytes[o : o + n * STEP : STEP], axis=0)
+            out += np.take(table[o], data[o : o + n * STEP : STEP], axis=0)
         return out.reshape(-1, CELL // STEP, FILTERS)
 
+    def _strongest(self, data: np.ndarray) -> np.ndarray:
+        """The strongest answer of every filter in each cell, a stretch of cells at a time."""
+        out = np.empty(((len(data) - WIDTH) // CELL, FILTERS), dtype=np.float32)
+        for i in range(0, len(out), _CELLS):
+            part = data[i * CELL : (i + _CELLS) * CELL + WIDTH]
+            out[i : i + _CELLS] = self._answers(part).max(axis=1)
+        return out
+
     def _head(self, x: Layout, cells: np.ndarray) -> tuple[np.ndarray, ...]:
         groups = cells[x.cells]
         chunk = np.maximum(groups.max(axis=1) + self.w["bias"], 0)
@@ -75,11 +83,11 @@ class QualityNet:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         x = Layout(texts)
-        return self._head(x, self._answers(x).max(axis=1))[-1].astype(np.float64)
+        return self._head(x, self._strongest(x.bytes))[-1].astype(np.float64)
 
     def gradient(self, texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         x = Layout(texts)
-        answers = self._answers(x)
+        answers = self._answers(x.bytes)
         groups, chunk, top, seen, hidden, score = self._head(x, answers.max(axis=1))
         error = ((score - labels) / len(labels)).astype(np.float32)
         g = {"out": hidden.T @ error, "out_bias": error.sum(keepdims=True)}
@@ -155,9 +163,16 @@ def _fold(doc_id: str) -> F.Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> QualityNet:
-    """A network fitted on labelled documents; a fifth of all ids is held out."""
+    """A network fitted on labelled documents; a fifth of all ids is held out.
+
+    Without any labels, every text counts as good.
+    """
     texts, quality = labelled_sample(docs, labels.where(_fold("doc_id") != 0), max_rows)
-    return fit(texts, quality) if texts else QualityNet()
+    if texts:
+        return fit(texts, quality)
+    net = QualityNet()
+    net.w["out"], net.w["out_bias"] = np.zeros_like(net.w["out"]), np.full(1, 30, dtype=np.float32)
+    return net
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
