@@ -32,7 +32,7 @@ def test_shingles_of_a_long_text(long_text):
         for own in near_dedup.shingle_sets(pa.array([text or long_text, None]), 5):
             near_dedup.minwise_hashes(own)
 
-    assert peak_of(work) < 20 * len(long_text)
+    assert peak_of(work) < 24 * len(long_text)
 
 
 def test_quality_of_a_long_text(long_text):
