@@ -33,8 +33,8 @@ from pollwise.session import run_folder
 HASHES, DEPTH, TREES, NEIGHBOURS = 128, 8, 16, 24
 #: Branches that lead to a node compared completely; members of a small node and of a tile.
 LEVEL, SMALL, TILE = 4, 64, 2048
-#: Bytes of text read at a time, and words hashed at a time.
-_SHARE, _STRETCH = 1 << 20, 1 << 16
+#: Bytes of text stored together and read at a time, and bytes or words hashed at a time.
+_BLOCK, _SHARE, _STRETCH = 2 << 20, 1 << 20, 1 << 16
 _MEMBER = np.dtype([("node", "i8"), ("group", "i8"), ("id", "i8"), ("sketch", "u8", HASHES // 32)])
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, size=HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -62,7 +62,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Iterator[np.n
     for i in range(0, len(texts), step):
         data, begins = rolling.joined(texts[i : i + step])
         starts, ends = rolling.word_bounds(data)
-        hashes = rolling.word_hashes(data, starts, ends, lower=True)
+        hashes = rolling.word_hashes(data, starts, ends, lower=True, stretch=_STRETCH)
         first = np.searchsorted(starts, begins)
         del data, starts, ends
         runs = _runs(hashes, width)
@@ -350,7 +350,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: st
     - Further columns are ignored; an empty table gives an empty result.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    blocks = write_blocks(docs, "near_dedup")
+    blocks = write_blocks(docs, "near_dedup", _BLOCK)
     columns = "block long, row int, doc_id long, n_shingles long, digest binary, minwise binary"
     rows = _stored(blocks.select("block", "body").mapInArrow(_signatures(width), columns), "signatures")
 

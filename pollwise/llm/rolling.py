@@ -60,12 +60,12 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return turns[::2], turns[1::2]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """One 64-bit hash per word, of its bytes with A-Z in lower case if asked."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, stretch: int = _STRETCH) -> np.ndarray:
+    """One 64-bit hash per word, of its bytes with A-Z in lower case if asked, from ``stretch`` bytes at a time."""
     values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
     out, i = np.empty(len(starts), dtype=np.uint64), 0
     while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(starts, starts[i] + _STRETCH)))
+        j = max(i + 1, int(np.searchsorted(starts, starts[i] + stretch)))
         first, last = starts[i], ends[j - 1]
         up, down = _powers(last - first + 1)
         sums = np.zeros(last - first + 1, dtype=np.uint64)
