@@ -28,8 +28,8 @@ from pollwise.llm.tokenizer_files import SPLIT_PATTERN, read_ranks, tokenizer_fi
 
 _NONE = np.iinfo(np.int32).max
 #: Bytes of text whose words are merged together, and words remembered between such shares.
-_SHARE = 16 << 20
-_REMEMBERED = 400_000
+_SHARE = 4 << 20
+_REMEMBERED = 200_000
 
 
 class ByteBpe:

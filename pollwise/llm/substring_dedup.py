@@ -35,6 +35,8 @@ _NO_ID = np.iinfo(np.int64).max
 _CELLS = 23
 _SLICE_BYTES = 48 << 20
 _KEY_SLICE_BYTES = 24 << 20
+#: Bytes of text stored together, and hashed at a time.
+_BLOCK, _STRETCH = 4 << 20, 1 << 17
 
 
 class _Words:
@@ -43,7 +45,7 @@ class _Words:
     def __init__(self, rows: pa.Table, text: str, window: int) -> None:
         self.data, begins = rolling.joined(rows[text])
         self.starts, self.ends = rolling.word_bounds(self.data)
-        self.hashes = rolling.word_hashes(self.data, self.starts, self.ends)
+        self.hashes = rolling.word_hashes(self.data, self.starts, self.ends, stretch=_STRETCH)
         self.first = np.searchsorted(self.starts, begins)
         self.doc = np.repeat(np.arange(rows.num_rows), np.diff(self.first))
         self.window = window
@@ -90,11 +92,11 @@ def _merge_sketches(sketches: pa.Table) -> pa.Table:
     """Add up the sketches of one slice; tell each block which of its values reach two."""
     once, more = ([np.frombuffer(b, dtype=np.uint32) for b in sketches[c].to_pylist()] for c in ("once", "more"))
     counted = _cells(np.concatenate([*once, *more, *more]))
-    rows = [np.minimum(np.bincount(cells, minlength=1 << _CELLS), 2).astype(np.uint8) for cells in counted]
+    rows = [(np.bincount(cells, minlength=1 << _CELLS) > 1) for cells in counted]
     found = []
     for values, repeated in zip(once, more):
         a, b = _cells(values)
-        found.append(np.concatenate([values[np.minimum(rows[0][a], rows[1][b]) > 1], repeated]).tobytes())
+        found.append(np.concatenate([values[rows[0][a] & rows[1][b]], repeated]).tobytes())
     return pa.table({"block": sketches["block"], "slice": sketches["slice"], "values": pa.array(found, pa.binary())})
 
 
@@ -197,7 +199,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, text: str = "tex
     - An empty table gives an empty result.
     """
     docs = docs.drop("n_words", "n_removed")
-    blocks = write_blocks(docs, "substring_dedup")
+    blocks = write_blocks(docs, "substring_dedup", _BLOCK)
     slices, parts = (slice_count(blocks, x) for x in (_SLICE_BYTES, _KEY_SLICE_BYTES))
     sketches = blocks.select("block", "body").mapInArrow(_sketches(slices, text, window), "slice int, block long, once binary, more binary")
     repeated = sketches.groupBy("slice").applyInArrow(_merge_sketches, "block long, slice int, values binary")
