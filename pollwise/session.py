@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # rows of long texts reach Python in small batches, however many they are
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
