@@ -53,18 +53,22 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def candidates(index: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
-    """Documents and beginnings where both of a passage's rarest terms stand where the passage has them."""
+    """Documents and beginnings where both of a passage's rarest terms stand where the passage has them.
+
+    Passages go by their hash until the lists are intersected. Should two share
+    one, both become candidates.
+    """
     width = slop + 1
-    found = []
+    found, rarest = [], rarest.withColumn("passage", F.xxhash64("terms"))
     for n in (1, 2):
-        own = rarest.select("terms", "items", F.col("rarest")[n - 1]["term"].alias("term"), F.col("rarest")[n - 1]["offset"].alias("offset"))
+        own = rarest.select("passage", F.col("rarest")[n - 1]["term"].alias("term"), F.col("rarest")[n - 1]["offset"].alias("offset"))
         found.append(index.join(_small_side(own), "term").withColumn("begin", F.col("place") - F.col("offset")))
     near = F.floor(F.col("begin") / width)
-    first = found[0].select("doc", "content", "terms", "items", "begin", near.alias("near"))
+    first = found[0].select("doc", "content", "passage", "begin", near.alias("near"))
     nears = F.array(near) if slop == 0 else F.array(near - 1, near, near + 1)
-    second = found[1].select(F.col("doc").alias("d"), F.col("content").alias("c"), F.col("terms").alias("t"), F.col("begin").alias("b"), F.explode(nears).alias("n"))
-    same = F.col("doc").eqNullSafe(F.col("d")) & (F.col("content") == F.col("c")) & (F.col("near") == F.col("n")) & (F.col("terms") == F.col("t"))
-    return first.join(second, same & (F.abs(F.col("begin") - F.col("b")) <= slop), "left_semi").drop("near")
+    second = found[1].select(F.col("doc").alias("d"), F.col("content").alias("c"), F.col("passage").alias("p"), F.col("begin").alias("b"), F.explode(nears).alias("n"))
+    same = F.col("doc").eqNullSafe(F.col("d")) & (F.col("content") == F.col("c")) & (F.col("near") == F.col("n")) & (F.col("passage") == F.col("p"))
+    return first.join(second, same & (F.abs(F.col("begin") - F.col("b")) <= slop), "left_semi").drop("near").join(_small_side(rarest.select("passage", "terms", "items")), "passage").drop("passage")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10, slop: int = 0, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
