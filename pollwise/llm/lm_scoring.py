@@ -1,12 +1,12 @@
 """Log probability of whole texts under a small causal self-attention model.
 
-Texts become subword ids. The model attends over the ids before a place and
-predicts the class of the next id: common ids are classes of their own, the
-others share classes and are told apart by their counts over all training
-texts. Long texts are scored in overlapping windows, each id once. The
-attention weights are fitted in numpy on a bounded sample; all counts come
-from the whole corpus. The model spells words that may be new; known words also
-have their share of the corpus.
+Texts become subword ids and hashes of their words once; all later steps read
+those. Counts of ids and words come from the whole corpus. The model starts
+from weights fitted on one block of texts, then every task goes on from there
+over its own training texts, and the mean of all tasks' weights, by how much
+each has read, is the model. So every training text takes part, and what
+leaves a task doesn't grow with the corpus. Long texts are scored in
+overlapping windows, each id once.
 
 Beside it stands a plain word-frequency score, the base to compare with.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,133 +24,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwise.llm import rolling
+from pollwise.llm.attention import AttentionModel
 from pollwise.llm.blocks import slice_count, unpacked, with_findings, write_blocks
 from pollwise.llm.tokenizer_files import SPLIT_PATTERN, read_ranks, tokenizer_file
 from pollwise.session import run_folder
 
-#: Places scored by a window and places it only looks at; classes, and how many of them are single ids.
-SCORED, SEEN, CLASSES, SINGLE = 32, 16, 512, 448
-WIDTH, HIDDEN = 32, 48
-_SLICE_BYTES = 48 << 20
-#: Subword ids whose counts are added up together.
-_ID_RANGE = 1024
-
-
-class AttentionModel:
-    """One attention head and one hidden layer over id classes; class 0 begins a text."""
-
-    def __init__(self, counts: np.ndarray, seed: int = 1) -> None:
-        rng, order = np.random.default_rng(seed), np.argsort(-counts, kind="stable")
-        kind, rest = np.zeros(len(counts), dtype=np.int64), order[SINGLE:]
-        kind[order[:SINGLE]] = np.arange(len(order[:SINGLE])) + 1
-        mass = np.cumsum(counts[rest] + 0.5)
-        kind[rest] = SINGLE + 1 + (mass / (mass[-1] + 1) * (CLASSES - SINGLE - 1)).astype(np.int64) if len(rest) else 0
-        total = np.bincount(kind, weights=counts + 0.5, minlength=CLASSES)
-        self.kind, self.within = kind, np.log((counts + 0.5) / total[kind])
-        shapes = {"embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "own": (WIDTH, HIDDEN), "seen": (WIDTH, HIDDEN), "out": (HIDDEN, CLASSES)}
-        self.w = {k: (rng.normal(size=s) / np.sqrt(s[0] if k != "embed" else 4)).astype(np.float32) for k, s in shapes.items()}
-        self.w |= {"distance": np.zeros(SCORED + SEEN, np.float32), "hidden": np.zeros(HIDDEN, np.float32), "bias": np.log(total / total.sum() + 1e-6).astype(np.float32)}
-
-    def windows(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Classes that each window reads, classes it must predict (-1: none), and the text it is of."""
-        count = [-(-len(t) // SCORED) for t in texts]
-        read, wanted = np.zeros((sum(count), SEEN + SCORED), np.int64), np.full((sum(count), SCORED), -1)
-        at = 0
-        for ids, n in zip(texts, count):
-            own = self.kind[ids]
-            line = np.zeros(SEEN + n * SCORED, np.int64)
-            line[SEEN + 1 : SEEN + len(own)] = own[:-1]
-            read[at : at + n] = np.lib.stride_tricks.sliding_window_view(line, SEEN + SCORED)[::SCORED]
-            wanted[at : at + n].reshape(-1)[: len(own)] = own
-            at += n
-        return read, wanted, np.repeat(np.arange(len(texts)), count)
-
-    def _forward(self, read: np.ndarray) -> dict[str, np.ndarray]:
-        w, s = self.w, {"x": self.w["embed"][read]}
-        s["q"], s["k"], s["v"] = s["x"][:, SEEN:] @ w["query"], s["x"] @ w["key"], s["x"] @ w["value"]
-        back = np.arange(SEEN, SEEN + SCORED)[:, None] - np.arange(SEEN + SCORED)
-        s["back"] = np.maximum(back, 0)
-        scores = s["q"] @ s["k"].transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + np.where(back >= 0, w["distance"][s["back"]], np.float32(-1e9))
-        scores = np.exp(scores - scores.max(axis=2, keepdims=True))
-        s["a"] = scores / scores.sum(axis=2, keepdims=True)
-        s["z"] = s["a"] @ s["v"]
-        s["h"] = np.maximum(s["x"][:, SEEN:] @ w["own"] + s["z"] @ w["seen"] + w["hidden"], 0)
-        logits = s["h"] @ w["out"] + w["bias"]
-        logits -= logits.max(axis=2, keepdims=True)
-        s["log_p"] = logits - np.log(np.exp(logits).sum(axis=2, keepdims=True))
-        return s
-
-    def gradient(self, read: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        w, s = self.w, self._forward(read)
-        real = wanted >= 0
-        d = np.exp(s["log_p"])
-        np.put_along_axis(d, np.maximum(wanted, 0)[..., None], np.take_along_axis(d, np.maximum(wanted, 0)[..., None], 2) - 1, 2)
-        d *= (real / real.sum()).astype(np.float32)[..., None]
-        product = lambda a, b: a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-        g = {"out": product(s["h"], d), "bias": d.sum(axis=(0, 1))}
-        dh = (d @ w["out"].T) * (s["h"] > 0)
-        x = s["x"][:, SEEN:]
-        g |= {"own": product(x, dh), "seen": product(s["z"], dh), "hidden": dh.sum(axis=(0, 1))}
-        dz = dh @ w["seen"].T
-        da = dz @ s["v"].transpose(0, 2, 1)
-        ds = s["a"] * (da - (da * s["a"]).sum(axis=2, keepdims=True))
-        g["distance"] = np.bincount(s["back"].ravel(), weights=ds.sum(axis=0).ravel(), minlength=SEEN + SCORED).astype(np.float32)
-        ds /= np.float32(np.sqrt(WIDTH))
-        dq, dk, dv = ds @ s["k"], ds.transpose(0, 2, 1) @ s["q"], s["a"].transpose(0, 2, 1) @ dz
-        g |= {"query": product(x, dq), "key": product(s["x"], dk), "value": product(s["x"], dv)}
-        dx = dk @ w["key"].T + dv @ w["value"].T
-        dx[:, SEEN:] += dq @ w["query"].T + dh @ w["own"].T
-        g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], read, dx)
-        return g
-
-    def fit(self, texts: list[np.ndarray], steps: int = 1500, batch: int = 64, rate: float = 0.006, seed: int = 2) -> None:
-        """Adam on the log loss of windows drawn at random."""
-        read, wanted, _ = self.windows(texts)
-        rng = np.random.default_rng(seed)
-        mean, square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        for t in range(1, steps + 1 if len(read) else 1):
-            own = rng.integers(0, len(read), batch)
-            for k, g in self.gradient(read[own], wanted[own]).items():
-                mean[k], square[k] = 0.9 * mean[k] + 0.1 * g, 0.99 * square[k] + 0.01 * g * g
-                self.w[k] -= (rate * (1 - t / (steps + 1)) * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)).astype(np.float32)
-
-    def log_p(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of every id of all texts, given those before it in its text."""
-        read, wanted, _ = self.windows(texts)
-        found = [self.within[np.concatenate(texts)]]
-        for i in range(0, len(read), 256):
-            own = wanted[i : i + 256]
-            found.append(np.take_along_axis(self._forward(read[i : i + 256])["log_p"], np.maximum(own, 0)[..., None], 2)[..., 0][own >= 0])
-        return found[0] + np.concatenate(found[1:])
+#: Coded texts take about twice the bytes of plain ones.
+_BLOCK_BYTES, _SLICE_BYTES = 16 << 20, 96 << 20
+#: Subword ids whose counts are added up together, and weights whose means are.
+_ID_RANGE, _WEIGHT_RANGE = 1024, 4096
+#: Windows of the first block that give the starting weights, and how often each is read.
+_START_WINDOWS, _START_PASSES = 40_000, 3
 
 
 class Subwords:
-    """Ids of normalised texts: A-Z in lower case, one space between words, and an end."""
+    """Ids of normalised texts: A-Z in lower case, a space before every word, and an end."""
 
     def __init__(self, tokens: list[bytes]) -> None:
         self.end = len(tokens)
-        self.opens = np.array([*(t.startswith(b" ") for t in tokens), True])  # these begin a word
         self.library = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens) if t}, special_tokens={})
 
-    def ids(self, texts: list[str | None]) -> list[np.ndarray]:
-        plain = [b" ".join((t or "").encode().lower().split()).decode() for t in texts]
-        return [np.array([*x, self.end]) for x in self.library.encode_ordinary_batch(plain, num_threads=1)]
+    def words(self, spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, joined, and how many each word has."""
+        found = self.library.encode_ordinary_batch([f" {w.lower().decode(errors='replace')}" for w in spelled], num_threads=1)
+        return np.fromiter(chain.from_iterable(found), np.uint16), np.fromiter(map(len, found), np.int64, len(found))
 
 
-def _text_scores(model: AttentionModel, texts: list[np.ndarray], opens: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Log10 probability of every text.
+def _stretches(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of all stretches, one after another."""
+    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    A word's probability is the mean of the attention model's, over all its
-    ids, and its share ``known`` of all training words (ends included).
-    """
-    begins = np.cumsum([0, *map(len, texts)])[:-1]
-    starts = opens[np.concatenate(texts)]
-    starts[begins] = True
-    places = np.flatnonzero(starts)
-    with np.errstate(divide="ignore"):
-        words = np.logaddexp(np.add.reduceat(model.log_p(texts), places), np.log(known)) - np.log(2)
-    return np.add.reduceat(words, np.searchsorted(places, begins)) / np.log(10)
+
+def _coder(tokens: list[bytes]):
+    """Subword ids and word hashes of every text; a word that comes up again in a batch is split once."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(tokens)
+        for batch in batches:
+            data, begins = rolling.joined(batch["text"])
+            starts, ends = rolling.word_bounds(data)
+            first = np.searchsorted(starts, begins)
+            hashes = rolling.word_hashes(data, starts, ends, lower=True)
+            _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
+            ids, sizes = subwords.words([data[a:b].tobytes() for a, b in zip(starts[at], ends[at])])
+            ids, sizes = np.append(ids, np.uint16(subwords.end)), np.append(sizes, 1)
+            line = np.insert(which, first[1:], len(at))  # every text has an end after its words
+            places = np.concatenate([[0], np.cumsum(sizes[line])])[first + np.arange(len(first))]
+            ids = ids[_stretches((np.cumsum(sizes) - sizes)[line], sizes[line])]
+            cut = lambda row, at: pa.array([row[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+            yield pa.record_batch([batch["doc_id"], cut(ids, places), cut(hashes, first)], names=["doc_id", "ids", "words"])
+    return code
+
+
+def _joined(rows: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Values of all texts in one row, and how many each text has."""
+    parts = rows[column].to_pylist()
+    return np.frombuffer(b"".join(parts), dtype=kind), np.array([len(x) for x in parts], np.int64) // np.dtype(kind).itemsize
 
 
 def _held_out(ids: pa.ChunkedArray) -> np.ndarray:
@@ -157,31 +86,29 @@ def _held_out(ids: pa.ChunkedArray) -> np.ndarray:
 
 
 class _Words:
-    """Distinct words of a block, by slice, and which of them stands where."""
+    """Distinct words of a block in ascending order, which of them stands where, and where each slice of them begins."""
 
     def __init__(self, rows: pa.Table, slices: int) -> None:
-        data, begins = rolling.joined(rows["text"])
-        starts, ends = rolling.word_bounds(data)
-        self.first = np.searchsorted(starts, begins)
-        self.words, self.which = np.unique(rolling.word_hashes(data, starts, ends, lower=True), return_inverse=True)
-        self.slice = ((self.words >> np.uint64(20)) % np.uint64(slices)).astype(np.int64)
+        words, self.sizes = _joined(rows, "words", np.uint64)
+        self.words, self.which = np.unique(words, return_inverse=True)
+        slice_of = (self.words >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
+        self.slices, begins = np.unique(slice_of, return_index=True)
+        self.stretches = list(zip(self.slices.tolist(), begins, [*begins[1:], len(self.words)]))
 
 
-def _block_counts(slices: int, tokens: list[bytes]):
+def _block_counts(slices: int, n_ids: int):
     """Training counts: each block's words by slice, and the task's subword ids by range, as slices -1, -2 and so on."""
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, ids, block = Subwords(tokens), np.zeros(len(tokens) + 1, dtype=np.uint32), None
+        ids, block = np.zeros(n_ids, dtype=np.uint32), None
         row = lambda s, words, n: pa.record_batch([pa.array([s], pa.int32()), pa.array([block]), pa.array([words.tobytes()], pa.binary()), pa.array([n.tobytes()], pa.binary())], names=["slice", "block", "words", "counts"])
         for batch in batches:
             for block, body in zip(batch["block"].to_pylist(), batch["body"]):
                 rows = unpacked(body.as_py())
                 own, train = _Words(rows, slices), ~_held_out(rows["doc_id"])
-                counts = np.bincount(own.which[np.repeat(train, np.diff(own.first))], minlength=len(own.words)).astype(np.uint32)
-                texts = rows["text"].filter(pa.array(train)).to_pylist()
-                for i in range(0, len(texts), 200):
-                    ids += np.bincount(np.concatenate(subwords.ids(texts[i : i + 200])), minlength=len(ids)).astype(np.uint32)
-                for s in np.unique(own.slice):
-                    yield row(int(s), own.words[own.slice == s], counts[own.slice == s])
+                counts = np.bincount(own.which[np.repeat(train, own.sizes)], minlength=len(own.words)).astype(np.uint32)
+                ids += np.bincount(_joined(rows.filter(pa.array(train)), "ids", np.uint16)[0], minlength=n_ids).astype(np.uint32)
+                for s, a, b in own.stretches:
+                    yield row(s, own.words[a:b], counts[a:b])
         for i in range(0, len(ids) if block is not None else 0, _ID_RANGE):
             part = ids[i : i + _ID_RANGE]
             yield row(-1 - i // _ID_RANGE, np.arange(i, i + len(part), dtype=np.uint64), part)
@@ -202,34 +129,71 @@ def _totals(counted: pa.Table) -> pa.Table:
     return told if counted["slice"][0].as_py() >= 0 else told.slice(0, 1)
 
 
-def _scorer(slices: int, tokens: list[bytes], model: AttentionModel, distinct: int, n_train: int, n_ends: int):
+def _trainer(model: AttentionModel, start: bool):
+    """Weights after all training texts of a task, by range, with the number of windows read."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, block = 0, None
+        for batch in batches:
+            for block, body in zip(batch["block"].to_pylist(), batch["body"]):
+                rows = unpacked(body.as_py())
+                ids, sizes = _joined(rows.filter(pa.array(~_held_out(rows["doc_id"]))), "ids", np.uint16)
+                read, wanted = model.windows(ids, np.cumsum(sizes) - sizes)
+                if start:
+                    own = np.random.default_rng(3).permutation(len(read))[:_START_WINDOWS]
+                    model.fit(read[own], wanted[own], _START_PASSES, batch=64, rate=0.006)
+                else:
+                    model.fit(read, wanted, seed=block)
+                n += len(read)
+        weights = model.weights()
+        for i in range(0, len(weights) if n else 0, _WEIGHT_RANGE):
+            yield pa.record_batch([pa.array([i], pa.int32()), pa.array([block]), pa.array([float(n)]), pa.array([weights[i : i + _WEIGHT_RANGE].astype(np.float64).tobytes()], pa.binary())], names=["place", "block", "n", "weights"])
+    return train
+
+
+def _mean_weights(rows: pa.Table) -> pa.Table:
+    n = rows["n"].to_numpy()
+    mean = sum(np.frombuffer(x) * (share / n.sum()) for x, share in zip(rows["weights"].to_pylist(), n))
+    return pa.table({"place": rows["place"][:1], "block": rows["block"][:1], "n": [n.sum()], "weights": pa.array([mean.tobytes()], pa.binary())})
+
+
+def _train(model: AttentionModel, blocks: DataFrame, start: bool = False) -> None:
+    """Go on from the model's weights over ``blocks``, each task for itself, and take the mean; it is made in two steps, so no task gets a row from every other."""
+    columns = "place int, block long, n double, weights binary"
+    means = blocks.select("block", "body").mapInArrow(_trainer(model, start), columns)
+    means = means.groupBy("place", F.pmod(F.xxhash64("block"), F.lit(256))).applyInArrow(_mean_weights, columns)
+    means = means.groupBy("place").applyInArrow(_mean_weights, columns)
+    found = sorted(means.select("place", "weights").collect())
+    if found:
+        model.set_weights(np.concatenate([np.frombuffer(r.weights) for r in found]))
+
+
+def _scorer(slices: int, model: AttentionModel, distinct: int, n_train: int, n_ends: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(tokens)
         logs = lambda c: np.log10((c + 0.5) / (n_train + 0.5 * (distinct + 1)))
         for batch in batches:
             for body, found in zip(batch["body"], batch["found"].to_pylist()):
                 rows = unpacked(body.as_py())
                 own = _Words(rows, slices)
-                total = np.zeros(len(own.words))
-                for x in found or ():
-                    total[own.slice == x["slice"]] = np.frombuffer(x["totals"])
-                sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[own.which])])[own.first])
-                texts = rows["text"].to_pylist()
-                known = np.insert(total[own.which], own.first[1:], n_ends) / max(n_train, 1)
-                at = own.first + np.arange(len(own.first))  # every text has an end besides its words
-                scores = [_text_scores(model, subwords.ids(texts[i : i + 100]), subwords.opens, known[at[i] : at[min(i + 100, len(texts))]]) for i in range(0, len(texts), 100)]
+                told = sorted(found or (), key=lambda x: x["slice"])
+                total = np.concatenate([np.zeros(0), *(np.frombuffer(x["totals"]) for x in told)])
+                ends = np.concatenate([[0], np.cumsum(own.sizes)])
+                sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x[own.which])])[ends])
+                ids, sizes = _joined(rows, "ids", np.uint16)
+                begins = np.cumsum(sizes) - sizes
+                scores = np.add.reduceat(model.log_p(ids, begins), begins) / np.log(10)
                 yield pa.record_batch(
-                    [rows["doc_id"].combine_chunks(), pa.array(_held_out(rows["doc_id"])), pa.array(np.diff(own.first) + 1), pa.array(sums((total > 0).astype(np.int64)) + int(n_ends > 0)),
-                     pa.array(np.full(len(texts), n_train)), pa.array(sums(logs(total)) + logs(n_ends)), pa.array(np.concatenate([np.zeros(0), *scores]))],
+                    [rows["doc_id"].combine_chunks(), pa.array(_held_out(rows["doc_id"])), pa.array(own.sizes + 1), pa.array(sums((total > 0).astype(np.int64)) + int(n_ends > 0)),
+                     pa.array(np.full(len(sizes), n_train)), pa.array(sums(logs(total)) + logs(n_ends)), pa.array(scores)],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
     return score
 
 
-def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1500, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, ranks_path: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Score every text by the attention model and by word frequencies, both learned from four fifths of the ids.
 
-    ``sample`` bounds the texts that the attention weights are fitted on.
+    The scores of all possible texts, as probabilities, add up to one at most.
+    The ranks file may hold up to 65,535 ids.
 
     - A null or empty text is an end alone.
     - Rows with a null id are learned from; rows with equal ids are scored each.
@@ -237,9 +201,9 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1500, text: str
     """
     spark, tokens = docs.sparkSession, read_ranks(ranks_path)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    blocks = write_blocks(docs, "lm_scoring")
+    blocks = write_blocks(docs.mapInArrow(_coder(tokens), "doc_id long, ids binary, words binary"), "lm_scoring", _BLOCK_BYTES)
     slices = slice_count(blocks, _SLICE_BYTES)
-    counted = blocks.select("block", "body").mapInArrow(_block_counts(slices, tokens), "slice int, block long, words binary, counts binary")
+    counted = blocks.select("block", "body").mapInArrow(_block_counts(slices, len(tokens) + 1), "slice int, block long, words binary, counts binary")
     path = run_folder(spark, "word_totals")
     counted.groupBy("slice").applyInArrow(_totals, "block long, slice int, totals binary, distinct_words long, n_words long").write.parquet(path)
     totals = spark.read.parquet(path)
@@ -248,13 +212,11 @@ def score_texts(docs: DataFrame, ranks_path: str, sample: int = 1500, text: str
     counts = np.concatenate([np.frombuffer(r.totals) for r in ranges]) if ranges else np.zeros(len(tokens) + 1)
     n_ends = int(counts[-1])
     distinct, n_words = totals.where("slice >= 0").agg(F.sum("distinct_words"), F.sum("n_words")).first()
-    train = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 != 1, F.lit(False))
-    picked = docs.where(train).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.join(F.broadcast(picked), "doc_id").orderBy("doc_id").limit(sample).toArrow()["text"].to_pylist()
     model = AttentionModel(counts)
-    model.fit(Subwords(tokens).ids(texts))
+    _train(model, blocks.where(F.col("block") == F.lit(blocks.agg(F.min("block")).first()[0])), start=True)
+    _train(model, blocks)
     columns = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    score = _scorer(slices, tokens, model, (distinct or 0) + int(n_ends > 0), (n_words or 0) + n_ends, n_ends)
+    score = _scorer(slices, model, (distinct or 0) + int(n_ends > 0), (n_words or 0) + n_ends, n_ends)
     return with_findings(blocks, totals.where("slice >= 0"), ["slice", "totals"]).mapInArrow(score, columns)
 
 
