@@ -131,7 +131,7 @@ class AttentionModel:
         ends = np.cumsum([v.size for v in self.w.values()])
         self.w = {k: part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.w.items(), np.split(row, ends[:-1]))}
 
-    def fit(self, read: np.ndarray, wanted: np.ndarray, passes: int = 1, batch: int = _BATCH, rate: float = 0.003, seed: int = 2) -> None:
+    def fit(self, read: np.ndarray, wanted: np.ndarray, passes: int = 1, batch: int = _BATCH, rate: float = 0.006, seed: int = 2) -> None:
         """Adam over all windows, in random order, with a rate that falls to nothing."""
         rng, t, steps = np.random.default_rng(seed), 0, passes * -(-len(read) // batch)
         mean, square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))

@@ -10,7 +10,7 @@ the texts stay where they are.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -39,18 +39,23 @@ def unpacked(body: bytes) -> pa.Table:
     return pa.ipc.open_stream(body).read_all().combine_chunks()
 
 
-def write_blocks(docs: DataFrame, job: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def write_blocks(
+    docs: DataFrame, job: str, block_bytes: int = BLOCK_BYTES,
+    change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] | None = None, schema: pa.Schema | None = None,
+) -> DataFrame:
     """Pack the rows of ``docs`` into blocks, whatever their columns: ``block`` (number), ``size`` and ``body``.
 
+    ``change`` turns the rows into others, of ``schema``, in the process that packs them.
+
     The numbers are written with the blocks, so a task that runs again after
     an executor was lost reads the same ones.
     """
     spark = docs.sparkSession
-    schema = to_arrow_schema(docs.schema)
+    schema = schema or to_arrow_schema(docs.schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
-        for batch in batches:
+        for batch in change(batches) if change else batches:
             step = max(1, int(batch.num_rows * min(1, block_bytes / 4 / max(1, batch.nbytes))))
             for i in range(0, batch.num_rows, step):
                 part = batch.slice(i, step)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,48 +29,32 @@ from pollwise.llm.tokenizer_files import SPLIT_PATTERN, read_ranks, tokenizer_fi
 from pollwise.session import run_folder
 
 #: Coded texts take about twice the bytes of plain ones.
-_BLOCK_BYTES, _SLICE_BYTES = 16 << 20, 96 << 20
+_SLICE_BYTES = 96 << 20
 #: Subword ids whose counts are added up together, and weights whose means are.
 _ID_RANGE, _WEIGHT_RANGE = 1024, 4096
 #: Windows of the first block that give the starting weights, and how often each is read.
 _START_WINDOWS, _START_PASSES = 40_000, 3
 
 
-class Subwords:
-    """Ids of normalised texts: A-Z in lower case, a space before every word, and an end."""
-
-    def __init__(self, tokens: list[bytes]) -> None:
-        self.end = len(tokens)
-        self.library = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens) if t}, special_tokens={})
-
-    def words(self, spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, joined, and how many each word has."""
-        found = self.library.encode_ordinary_batch([f" {w.lower().decode(errors='replace')}" for w in spelled], num_threads=1)
-        return np.fromiter(chain.from_iterable(found), np.uint16), np.fromiter(map(len, found), np.int64, len(found))
-
-
-def _stretches(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Places of all stretches, one after another."""
-    return np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+_CODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("words", pa.binary())])
+#: Text bytes coded at a time.
+_PART_BYTES = 2 << 20
 
 
 def _coder(tokens: list[bytes]):
-    """Subword ids and word hashes of every text; a word that comes up again in a batch is split once."""
+    """Subword ids and word hashes of every text, with A-Z in lower case and one space before every word; an end follows."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(tokens)
+        library = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens) if t}, special_tokens={})
         for batch in batches:
-            data, begins = rolling.joined(batch["text"])
-            starts, ends = rolling.word_bounds(data)
-            first = np.searchsorted(starts, begins)
-            hashes = rolling.word_hashes(data, starts, ends, lower=True)
-            _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-            ids, sizes = subwords.words([data[a:b].tobytes() for a, b in zip(starts[at], ends[at])])
-            ids, sizes = np.append(ids, np.uint16(subwords.end)), np.append(sizes, 1)
-            line = np.insert(which, first[1:], len(at))  # every text has an end after its words
-            places = np.concatenate([[0], np.cumsum(sizes[line])])[first + np.arange(len(first))]
-            ids = ids[_stretches((np.cumsum(sizes) - sizes)[line], sizes[line])]
-            cut = lambda row, at: pa.array([row[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
-            yield pa.record_batch([batch["doc_id"], cut(ids, places), cut(hashes, first)], names=["doc_id", "ids", "words"])
+            step = max(1, int(batch.num_rows * min(1, _PART_BYTES / max(1, batch.nbytes))))
+            for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
+                data, begins = rolling.joined(part["text"])
+                starts, ends = rolling.word_bounds(data)
+                hashes, first = rolling.word_hashes(data, starts, ends, lower=True), np.searchsorted(starts, begins)
+                plain = (b" ".join([b"", *data[a:b].tobytes().lower().split()]).decode() for a, b in zip(begins, begins[1:]))
+                ids = [np.array([*library.encode_ordinary(t), len(tokens)], np.uint16).tobytes() for t in plain]
+                words = [hashes[a:b].tobytes() for a, b in zip(first, first[1:])]
+                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.binary()), pa.array(words, pa.binary())], schema=_CODED)
     return code
 
 
@@ -140,7 +123,7 @@ def _trainer(model: AttentionModel, start: bool):
                 read, wanted = model.windows(ids, np.cumsum(sizes) - sizes)
                 if start:
                     own = np.random.default_rng(3).permutation(len(read))[:_START_WINDOWS]
-                    model.fit(read[own], wanted[own], _START_PASSES, batch=64, rate=0.006)
+                    model.fit(read[own], wanted[own], _START_PASSES, batch=32, rate=0.012)
                 else:
                     model.fit(read, wanted, seed=block)
                 n += len(read)
@@ -201,7 +184,7 @@ def score_texts(docs: DataFrame, ranks_path: str, text: str = "text", doc_id: st
     """
     spark, tokens = docs.sparkSession, read_ranks(ranks_path)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    blocks = write_blocks(docs.mapInArrow(_coder(tokens), "doc_id long, ids binary, words binary"), "lm_scoring", _BLOCK_BYTES)
+    blocks = write_blocks(docs, "lm_scoring", change=_coder(tokens), schema=_CODED)
     slices = slice_count(blocks, _SLICE_BYTES)
     counted = blocks.select("block", "body").mapInArrow(_block_counts(slices, len(tokens) + 1), "slice int, block long, words binary, counts binary")
     path = run_folder(spark, "word_totals")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pytest
 
 from pollwise.llm.attention import MEMBERS, SCORED, SEEN, START, AttentionModel
 from pollwise.llm.blocks import _packed
-from pollwise.llm.lm_scoring import Subwords, _block_counts, _coder, _totals, document_scores, score_texts
+from pollwise.llm.lm_scoring import _block_counts, _coder, _totals, document_scores, score_texts
 from pollwise.llm.tokenizer_files import read_ranks, tokenizer_file
 from tests.support import tables_dir
 
@@ -91,15 +92,18 @@ def test_windows_score_like_a_plain_loop_over_one_text():
 
 
 def _coded(tokens, texts):
-    return next(_coder(tokens)([pa.record_batch([pa.array([None] * len(texts), pa.int64()), pa.array(texts, pa.string())], names=["doc_id", "text"])]))
+    rows = pa.record_batch([pa.array([None] * len(texts), pa.int64()), pa.array(texts, pa.string())], names=["doc_id", "text"])
+    return pa.Table.from_batches(_coder(tokens)([rows])).combine_chunks().to_batches()[0]
 
 
-def test_words_are_split_alike_alone_and_in_texts():
+def test_texts_are_coded_by_words_and_keep_long_ones_whole():
     tokens = read_ranks(tokenizer_file(RANKS))
-    texts = ["A b  don't\t1234 b", None, "", "\u4f60\u597d b"]
-    library = Subwords(tokens).library
-    plain = ["".join(f" {w}" for w in (t or "").lower().split()) for t in texts]
-    assert [np.frombuffer(x, np.uint16).tolist() for x in _coded(tokens, texts)["ids"].to_pylist()] == [[*library.encode_ordinary(t), len(tokens)] for t in plain]
+    texts = ["A b  don't\t1234 b", None, "", "\u4f60\u597d\u3000 b", "\u00c4B " * 400_000, "x"]
+    for text, ids in zip(texts, _coded(tokens, texts)["ids"].to_pylist()):
+        *ids, end = np.frombuffer(ids, np.uint16)
+        plain = "".join(f" {w}" for w in re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+        assert b"".join(tokens[i] for i in ids) == plain.encode().lower()
+        assert end == len(tokens)
 
 
 def test_subword_counts_are_added_up_by_task_and_range():
