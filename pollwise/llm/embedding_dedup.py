@@ -100,7 +100,8 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     equal = rows.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("least"), F.count("*").alias("n"))
     path = run_folder(vectors.sparkSession, "embeddings")
-    equal.withColumn("id", F.coalesce("least", F.xxhash64("embedding"))).dropDuplicates(["embedding"]).write.parquet(path)
+    # numbers of distinct vectors, not of rows: different vectors may share a row id
+    equal.withColumn("id", F.monotonically_increasing_id()).write.parquet(path)
     equal = vectors.sparkSession.read.parquet(path)
 
     cells = equal.select("id", "embedding").mapInArrow(_cells(cosine), _ROW)

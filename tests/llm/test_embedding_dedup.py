@@ -33,3 +33,9 @@ def test_repeated_ids_and_no_rows(spark):
     got = sorted((r.vec_id or 0, r.n_links, r.kept) for r in link_embeddings(frame).collect())
     assert got == [(0, 2, False), (1, 2, True), (1, 2, True), (2, 0, True)]
     assert link_embeddings(frame.limit(0)).count() == 0
+
+
+def test_different_vectors_with_one_id_keep_their_own_links(spark):
+    frame = spark.createDataFrame([(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (3, [1.0, 0.01], 0), (None, [-1.0, 0.0], 0)], COLUMNS)
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in link_embeddings(frame).collect())
+    assert got == [(0, 0, None), (1, 0, 1), (1, 1, 1), (3, 1, 1)]
