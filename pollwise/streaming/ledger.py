@@ -40,9 +40,9 @@ def screen_late(valid: DataFrame, applied: DataFrame) -> DataFrame:
 
     A response is late when an earlier-landed valid response of the same
     account (in this batch, in landing order, or already applied) was
-    fetched later; one fetched at the same time as an applied or
-    earlier-landed response is a duplicate copy.  The per-account window
-    runs over response metadata only; the verdicts are joined back by id,
+    fetched later.  Of those fetched at the same time, the greatest
+    ``payload_id`` of the batch counts, unless one is already applied; the
+    others are duplicates.  The per-account windows run over response metadata only; the verdicts are joined back by id,
     so a busy account's game lists never gather in one task.
     """
     meta = valid.select("payload_id", "account_id", "fetched_at", "landed_at")
@@ -50,9 +50,12 @@ def screen_late(valid: DataFrame, applied: DataFrame) -> DataFrame:
     seen = meta.join(applied, "account_id", "left").withColumn(
         "_prior", F.greatest(F.max("fetched_at").over(w), F.col("last_fetched_at"))
     )
+    late = F.coalesce(F.col("fetched_at") < F.col("_prior"), F.lit(False))
+    same_time = Window.partitionBy("account_id", "fetched_at").orderBy("_late", F.desc("payload_id"))
+    seen = seen.withColumn("_late", late).withColumn("_place", F.row_number().over(same_time))
     verdict = (
-        F.when(F.col("fetched_at") < F.col("_prior"), F.lit("late"))
-        .when(F.col("fetched_at") == F.col("_prior"), F.lit("duplicate"))
+        F.when(F.col("_late"), F.lit("late"))
+        .when((F.col("fetched_at") == F.col("last_fetched_at")) | (F.col("_place") > 1), F.lit("duplicate"))
     )
     verdicts = seen.select("payload_id", verdict.alias("verdict"))
     return valid.join(verdicts, "payload_id")

@@ -82,6 +82,17 @@ def test_ledger_stream_rejects_late_and_copied_responses_across_restart(spark):
     assert rejects == {2: "late", 4: "duplicate", 5: "status"}
 
 
+def test_ledger_stream_keeps_the_greatest_id_of_responses_fetched_together(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = SL.LedgerStream(spark, spark.createDataFrame([], SCHEMAS["play_ledger"]), f"{folder}/out")
+    # 7 and 9 tell different minutes for the same time; 11 is fetched then too, but lands after a later one
+    rows = [_owned(7, _day(2), _day(2), 100, 1000), _owned(9, _day(2), _day(3), 120, 1100), _owned(10, _day(4), _day(4), 150, 2000), _owned(11, _day(2), _day(5), 90, 900)]
+    handler(spark.createDataFrame(rows, SCHEMAS["library_payloads"]), 0)
+    assert sorted((r.snapshot_at.day, r.playtime) for r in SL.ledger_rows(spark, f"{folder}/out").collect()) == [(2, 120), (4, 30)]
+    rejects = {r.payload_id: r.reason for r in spark.read.parquet(f"{folder}/out/rejects").collect()}
+    assert rejects == {7: "duplicate", 11: "late"}
+
+
 def test_snapshot_stream_keeps_newest_fetch(spark):
     landing = Landing(spark)
     out, chk = f"{landing.folder}/out", f"{landing.folder}/chk"
