@@ -30,12 +30,15 @@ def token_estimate(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}]+|\p{N}+|[^\s\p{L}\p{N}]")).cast("long")
 
 
-def format_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2, history_budget: int = 256) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2, history_budget: int = 256, text_tokens: str | None = None) -> DataFrame:
     """One row per window of each conversation in ``turns`` (conv_id, turn, role, text).
 
     Returns ``conv_id, window, text, targets, n_turns, n_repeated, n_tokens``:
     ``targets`` are the start and length, in characters, of the texts to learn
     from; ``n_repeated`` says how many turns at the beginning were repeated.
+    ``text_tokens`` names a column with each text's count under the tokenizer
+    in use; without it, or where it is null, the count is an estimate, which is
+    too low for scripts without spaces between words.
 
     - No turn is cut. One that alone exceeds the budget gets a window for itself.
     - Null roles and texts are empty; turns with equal or null numbers are ordered by role and text.
@@ -47,10 +50,11 @@ def format_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2,
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     from_end = Window.partitionBy("conv_id", "own").orderBy(F.desc("place"))
 
-    turns = turns.select("conv_id", "turn", *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
+    counted = F.col(text_tokens).cast("long") if text_tokens else F.lit(None).cast("long")
+    turns = turns.select("conv_id", "turn", counted.alias("counted"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))
     sized = turns.select(
         "conv_id", "role", "text", F.row_number().over(conv.orderBy("turn", "role", "text")).alias("place"),
-        (token_estimate(F.col("text")) + _MARKS).alias("size"),
+        (F.coalesce("counted", token_estimate(F.col("text"))) + _MARKS).alias("size"),
     )
     system = (F.col("place") == 1) & (F.col("role") == "system")
     # half the room left after the system turn and history: two neighbours of at most this size always fit

@@ -49,3 +49,12 @@ def test_nulls_ties_and_no_rows(spark):
     turns = {r.conv_id: [tuple(t) for t in r.turns] for r in read_turns(format_windows(frame)).collect()}
     assert turns == {None: [("", "")], 1: [("user", "a"), ("user", "a"), ("user", "b")], 2: [("a\nb", "x")]}
     assert format_windows(frame.limit(0)).count() == 0
+
+
+def test_given_token_counts_decide_where_windows_end(spark):
+    # made up: a script without spaces, one token a sign
+    rows = [(1, i, "user" if i % 2 == 0 else "assistant", "\u4f60" * 300, 300) for i in range(8)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, length int")
+    sizes = [r.n_tokens for r in format_windows(turns, budget=1000, text_tokens="length").collect()]
+    assert len(sizes) > 2 and max(sizes) <= 1000
+    assert format_windows(turns, budget=1000).count() == 1
