@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pollwise.operators import boards as B
 from pollwise.operators.repositories import REPOSITORY_COLUMNS
 from pollwise.session import configure
-from pollwise.sources import sinks
-from pollwise.sources.tables import SCHEMAS, read_path
+from pollwise.sources.tables import SCHEMAS
+from pollwise.streaming.log import KEY, ChangeLog
 from pollwise.streaming.state import BucketedState, batch_partition
 
 RANK_COLUMNS = tuple(SCHEMAS["daily_ranks"].names)
@@ -31,11 +31,23 @@ _STATS_SCHEMA = (
 _SLICE_SCHEMA = "spoken_language string, language string, date date, fetched_at timestamp, page_id bigint, _slice string"
 
 
+_RANKS_SCHEMA = (
+    "spoken_language string, language string, date date, "
+    "_ranks array<struct<repository_name: string, sort_index: int, repo_star: int, repo_star_today: int>>"
+)
+
+
 def _slice_key() -> F.Column:
     """One text key per board-day slice, for bucketing the applied-page state."""
     return F.to_json(F.struct(*B.SLICE))
 
 
+def _by_slice(ranks: DataFrame) -> DataFrame:
+    """One row per slice with all its ranks."""
+    rows = F.collect_list(F.struct(*[c for c in RANK_COLUMNS if c not in B.SLICE]))
+    return ranks.groupBy(*B.SLICE).agg(rows.alias("_ranks")).withColumn(KEY, _slice_key())
+
+
 class TrendingStream:
     """foreachBatch logic of the board stream, seeded from the stored tables."""
 
@@ -43,6 +55,7 @@ class TrendingStream:
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.stored_ranks = stored_ranks
+        self.ranks = ranks_log(spark, self.out)
         self.stored_repos = stored_repos
         self.stats = BucketedState(
             spark, f"{self.out}/state/card_stats", "_key", _STATS_SCHEMA, lambda: spark.createDataFrame([], _STATS_SCHEMA)
@@ -52,10 +65,6 @@ class TrendingStream:
         )
         self.repos = repositories_state(spark, stored_repos, self.out)
 
-    @property
-    def rank_store(self) -> str:
-        return f"{self.out}/daily_ranks"
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
         parsed = B.parse_pages(batch).persist()
@@ -88,7 +97,9 @@ class TrendingStream:
             *B.SLICE, "repository_name", "sort_index",
             F.col("star_num").try_cast("int").alias("repo_star"), F.col("repo_star_today").try_cast("int").alias("repo_star_today"),
         )
-        sinks.replace_slices(self.stored_ranks.select(*RANK_COLUMNS), replacing.select(*RANK_COLUMNS), self.rank_store, B.SLICE)
+        if not self.ranks.is_merged():  # the first batch, or seeding was interrupted
+            self.ranks.append(_by_slice(self.stored_ranks), -1)
+        self.ranks.append(_by_slice(replacing), batch_id)
         kept = applied.join(newer, B.SLICE, "left_anti").unionByName(newer)
         self.slices.write(kept.withColumn("_slice", _slice_key()), batch_id, buckets)
         picks.unpersist()
@@ -117,5 +128,10 @@ def current_repositories(spark: SparkSession, stored_repos: DataFrame, out_dir:
     return repositories_state(spark, stored_repos, out_dir).read(1 << 62).select(*REPOSITORY_COLUMNS)
 
 
+def ranks_log(spark: SparkSession, out_dir: str) -> ChangeLog:
+    """The stream's daily ranks, one row per slice, so that the number of files doesn't grow with the slices."""
+    return ChangeLog(spark, f"{out_dir.rstrip('/')}/daily_ranks", _RANKS_SCHEMA)
+
+
 def current_ranks(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_path(spark, f"{out_dir.rstrip('/')}/daily_ranks", "daily_ranks").select(*RANK_COLUMNS)
+    return ranks_log(spark, out_dir).newest().select(*B.SLICE, F.inline("_ranks")).select(*RANK_COLUMNS)

@@ -63,6 +63,10 @@ class ChangeLog(KeyedLog):
             # recorded only now, so an interrupted merge is never read
             sinks.replace_partitions(self.spark.range(1).select("id", F.lit(batch_id).alias("version")), self.versions, ["version"])
 
+    def is_merged(self) -> bool:
+        """Whether a merge was finished; rows appended as batch -1, to start from, are merged at once."""
+        return sinks.read_if_present(self.spark, self.versions, "id bigint, version bigint") is not None
+
     def newest(self, last_batch: int | None = None) -> DataFrame:
         """The newest row of each key, with the batch that wrote it."""
         last = last_batch if last_batch is not None else (1 << 62)

@@ -6,12 +6,16 @@ import datetime as dt
 import json
 import tempfile
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from pollwise.operators import boards as B
 from pollwise.sources.tables import SCHEMAS
+from pollwise.streaming import boards as SB
 from pollwise.streaming import ledger as SL
 from pollwise.streaming import quality as SQ
+from tests.support import spark_rows
 
 UTC = dt.timezone.utc
 
@@ -129,3 +133,28 @@ def test_replayed_micro_batch_changes_nothing(spark):
     handler(batches[3], 3)
     rows = sorted((r.snapshot_at.day, r.playtime) for r in SL.ledger_rows(spark, f"{folder}/out").collect())
     assert rows == [(1, 100), (3, 30)]
+
+
+def _board_page(pid, fetched, language, name):
+    """A board page with one card, made up for the test."""
+    html = f'<article class="Box-row"><h2><a href="/{name}">x</a></h2><a class="Link Link--muted">{pid}</a><a class="Link Link--muted">1</a></article>'
+    return (pid, "any", language, "u", fetched, fetched, 200, html)
+
+
+def test_trending_stream_keeps_ranks_of_many_slices_in_few_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = spark.range(900).selectExpr(
+        "'any' AS spoken_language", "concat('l', id div 2) AS language", "DATE '2024-01-01' AS date", "concat('a/', id) AS repository_name",
+        "int(id % 2 + 1) AS sort_index", "1 AS repo_star", "0 AS repo_star_today",
+    )
+    batches = [
+        [_board_page(1, _day(1, 9), "l0", "b/new"), _board_page(2, _day(1, 9), "l900", "b/first")],
+        [_board_page(3, _day(1, 7), "l0", "b/late"), _board_page(4, _day(1, 10), "l900", "b/second")],
+    ]
+    batches = [spark.createDataFrame(rows, SCHEMAS["board_pages"]) for rows in batches]
+    for number in (0, 1, 1):  # the last one again, as after a failure before commit
+        SB.TrendingStream(spark, stored, spark.createDataFrame([], SCHEMAS["repositories"]), f"{folder}/out")(batches[number], number)
+    expected = B.replace_slices(stored, B.cards(B.parse_pages(batches[0].unionByName(batches[1]))))[0]
+    got = SB.current_ranks(spark, f"{folder}/out")
+    assert spark_rows(got) == spark_rows(expected.select(*got.columns)) and got.count() == 900
+    assert len(list(Path(folder).glob("out/daily_ranks/**/*.parquet"))) < 200
